@@ -1,0 +1,73 @@
+-- Posts the collector accepts, stated in the collector's own step order.
+-- DuckDB; tables are views named as stored.  Only Thai and ASCII digits are
+-- mapped here (RE2 has no digit-value function); white space is Unicode.
+WITH lex AS (
+    SELECT kind, lower(term) AS term FROM (
+        SELECT 'agent_name' AS kind, agent_name AS term FROM lexicon_sheet
+        UNION ALL SELECT 'name_fragment', prefix_name FROM lexicon_sheet
+    ) WHERE term IS NOT NULL AND NOT regexp_full_match(term, '[\t-\r\x{85}\p{Z}]*')
+),
+obs AS (SELECT DISTINCT * FROM observations),
+labelled AS (
+    SELECT *,
+        translate(date_label, '๐๑๒๓๔๕๖๗๘๙', '0123456789') AS lbl,
+        CAST(observed_at AS DATE) AS today
+    FROM obs
+),
+parsed AS (
+    SELECT *,
+        regexp_extract(lbl, '(\p{Nd}+)[\t-\r\x{85}\p{Z}]+([^\t-\r\x{85}\p{Z}]+)[\t-\r\x{85}\p{Z}]+(\p{Nd}{4})', ['d', 'm', 'y']) AS f,
+        regexp_extract(lbl, '(\p{Nd}+)[\t-\r\x{85}\p{Z}]+([^\t-\r\x{85}\p{Z}]+)', ['d', 'm']) AS y,
+        regexp_extract(lbl, '(\p{Nd}+)[\t-\r\x{85}\p{Z}]*วัน', 1) AS n
+    FROM labelled
+),
+months AS (
+    SELECT * FROM (VALUES ('มกราคม', 1), ('กุมภาพันธ์', 2), ('มีนาคม', 3), ('เมษายน', 4),
+        ('พฤษภาคม', 5), ('มิถุนายน', 6), ('กรกฎาคม', 7), ('สิงหาคม', 8), ('กันยายน', 9),
+        ('ตุลาคม', 10), ('พฤศจิกายน', 11), ('ธันวาคม', 12)) t(name, num)
+),
+dated AS (
+    SELECT p.*,
+        CASE
+            WHEN date_label IS NULL OR date_label = '' THEN today
+            WHEN f.d <> '' THEN CASE WHEN mf.num IS NULL THEN today
+                ELSE try_strptime(f.y || '-' || mf.num || '-' || f.d, '%Y-%m-%d')::DATE END
+            WHEN y.d <> '' THEN CASE WHEN my.num IS NULL THEN today
+                ELSE try_strptime(year(today) || '-' || my.num || '-' || y.d, '%Y-%m-%d')::DATE END
+            WHEN n <> '' THEN today - CAST(n AS INTEGER)
+            ELSE today
+        END AS post_date
+    FROM parsed p
+    LEFT JOIN months mf ON mf.name = p.f.m
+    LEFT JOIN months my ON my.name = p.y.m
+),
+is_agent AS (
+    SELECT d.*,
+        EXISTS (SELECT 1 FROM lex WHERE kind = 'agent_name' AND (term = lower(d.author) OR term = lower(d.shared_author)))
+        OR EXISTS (SELECT 1 FROM lex WHERE kind = 'name_fragment' AND replace(term, ' ', '') <> '' AND (
+            contains(replace(lower(d.author), ' ', ''), replace(term, ' ', ''))
+            OR contains(replace(lower(d.shared_author), ' ', ''), replace(term, ' ', '')))) AS agent
+    FROM dated d
+),
+remaining AS (
+    SELECT *, coalesce(CAST(post_date AS TIMESTAMP) < observed_at - INTERVAL 5 DAY, false) AS is_stale
+    FROM is_agent WHERE NOT coalesce(agent, false)
+),
+stale_no AS (
+    SELECT *, sum(CASE WHEN is_stale THEN 1 ELSE 0 END) OVER (
+        PARTITION BY run_id, group_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_stale
+    FROM remaining
+),
+before_cut AS (SELECT * FROM stale_no WHERE n_stale < 5),
+linked AS (SELECT * FROM before_cut WHERE post_link IS NOT NULL AND post_link <> ''),
+first_link AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, group_id, post_link ORDER BY seq) AS rn FROM linked)
+    WHERE rn = 1
+),
+capped AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, group_id ORDER BY seq) AS rn2 FROM first_link)
+    WHERE rn2 <= 100
+)
+SELECT run_id, group_id, seq, post_date, strftime(post_date, '%d/%m/%Y') AS date, author, shared_author,
+       content, post_link, post_id, is_stale
+FROM capped
