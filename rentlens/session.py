@@ -53,3 +53,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where an expensive result (parsed pages) feeds two branches of one
+    plan; the reliable checkpoint survives executor loss and parses once.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
