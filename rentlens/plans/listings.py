@@ -113,3 +113,62 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
             .agg(F.count(F.lit(1)).alias("n_listings"), q.alias("_q"))
             .select("condo_name", "n_listings", F.col("_q")[0].alias("p25"),
                     F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")))
+
+
+# --- walking the next-page chain -----------------------------------------------------
+
+MAX_HOPS = 50
+
+
+def walk_next_pages(pages: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+    """(start_url, hop, url, page_no) of each page reached from a start page.
+
+    Pages are nodes ``(start_url, page_no)``; a page links to the stored page
+    of the same start_url whose url is its next-page href.  Instead of
+    ``max_hops`` dependent joins, pointer jumping builds the 1, 2, 4, ...
+    step successor tables (a handful of self-joins) and resolves every hop
+    number of every start page at once; the walk then ends at the first
+    missing step or the first page seen twice.
+    """
+    node = F.struct("start_url", "page_no")
+    by_url = (pages.groupBy("start_url", F.col("page_url").alias("url"))
+              .agg(F.min("page_no").alias("page_no")))
+    follows = F.col("next_text") == F.lit(L.NEXT_PAGE_TEXT)
+    linked = (pages.where(follows & F.col("next_url").isNotNull())
+              .join(by_url.select("start_url", F.col("url").alias("next_url"), F.col("page_no").alias("_to_no")),
+                    ["start_url", "next_url"]))
+    steps = [materialize(linked.select(node.alias("node"),
+                                       F.struct("start_url", F.col("_to_no").alias("page_no")).alias("to")))]
+    bits = max(1, (max_hops - 1).bit_length())
+    for _ in range(1, bits):
+        prev = steps[-1]
+        twice = (prev.alias("x").join(prev.alias("y"), F.col("x.to") == F.col("y.node"))
+                 .select(F.col("x.node").alias("node"), F.col("y.to").alias("to")))
+        steps.append(materialize(twice))
+    starts = (by_url.where(F.col("url") == F.col("start_url"))
+              .select("start_url", F.struct("start_url", "page_no").alias("cur")))
+    walk = starts.select("start_url", "cur", F.explode(F.sequence(F.lit(0), F.lit(max_hops - 1))).alias("d"))
+    for j, step in enumerate(steps):
+        # Rows whose hop number has bit j set move 2**j steps; a missing step gives null.
+        moves = F.col("d").bitwiseAND(1 << j) != 0
+        walk = (walk.join(step, F.col("cur") == F.col("node"), "left")
+                .select("start_url", "d", F.when(moves, F.col("to")).otherwise(F.col("cur")).alias("cur")))
+    reached = walk.where(F.col("cur").isNotNull())
+    # A missing step stays missing for every later hop, so only revisits need a cut.
+    first_seen = reached.groupBy("start_url", "cur").agg(F.min("d").alias("_first"))
+    revisits = (reached.join(first_seen, ["start_url", "cur"])
+                .where(F.col("d") > F.col("_first"))
+                .groupBy("start_url").agg(F.min("d").alias("_stop")))
+    urls = pages.groupBy("start_url", "page_no").agg(F.min("page_url").alias("url"))
+    return (reached.join(revisits, "start_url", "left")
+            .where(F.col("_stop").isNull() | (F.col("d") < F.col("_stop")))
+            .select("start_url", (F.col("d") + 1).cast("int").alias("hop"), F.col("cur.page_no").alias("page_no"))
+            .join(urls, ["start_url", "page_no"])
+            .select("start_url", "hop", "url", "page_no"))
+
+
+def follow_next_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages the crawler reaches from each start page by following next-page links, up to hop 50."""
+    rows = search_rows(spark, base_dir).where(F.col("card_no").isNull())
+    pages_ = materialize(rows.select("start_url", "page_no", "page_url", "next_text", "next_url"))
+    return walk_next_pages(pages_)
