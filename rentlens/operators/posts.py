@@ -95,9 +95,10 @@ def cap_per_feed(df: DataFrame, n: int = 100) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def screened_observations(obs: DataFrame, rules: LexiconRules, days_limit: int = 5) -> DataFrame:
+def screened_observations(obs: DataFrame, rules: LexiconRules, days_limit: int = 5,
+                          keep: tuple[str, ...] = ()) -> DataFrame:
     """Observations with post dates and staleness, agent-written rows removed."""
-    cols = [c for c in OBSERVATION_COLUMNS if c in obs.columns]
+    cols = [c for c in OBSERVATION_COLUMNS if c in obs.columns] + list(keep)
     df = with_post_dates(obs.select(*cols))
     df = exclude_agent_posts(df, rules)
     return flag_stale(df, days_limit)
