@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from rentlens.operators import posts as P
 from rentlens.plans import listings as listing_jobs
 from rentlens.plans import posts as post_jobs
-from rentlens.session import scratch_dir
+from rentlens.session import materialize, scratch_dir
 
 RAW_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -56,8 +56,9 @@ def append_raw_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- reports --------------------------------------------------------------------------
 
 def report_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    triaged = post_jobs.triaged(spark, base_dir).select(*post_jobs.TRIAGE_COLUMNS)
-    owners = listing_jobs.find_owner_listings(spark, base_dir)
+    # Each flow feeds three reports: compute it once.
+    triaged = materialize(post_jobs.triaged(spark, base_dir).select(*post_jobs.TRIAGE_COLUMNS))
+    owners = materialize(listing_jobs.find_owner_listings(spark, base_dir))
     return {
         "seekers": triaged.where(F.col("segment") == "seeker"),
         "renters": triaged.where(F.col("segment") == "renter"),

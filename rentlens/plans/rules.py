@@ -15,17 +15,19 @@ NAME_KINDS = ("agent_name", "name_fragment")
 TEXT_KINDS = ("owner_phrase", "agent_phrase", "welcome", "welcome_short")
 
 
-def _fires(kind: str, term: str, names: list[Column], text: Column | None) -> Column | None:
-    """The rule alone, ignoring rule order; null input never fires."""
+def _fires(kind: str, term: str, n_names: int, has_text: bool) -> Column | None:
+    """The rule alone, ignoring rule order, over the normalised columns; null never fires."""
     if kind == "agent_name":
-        conds = [F.lower(n) == F.lit(term) for n in names]
+        conds = [F.col(f"_lower{i}") == F.lit(term) for i in range(n_names)]
     elif kind == "name_fragment":
         key = term.replace(" ", "").lower()
-        conds = [name_key(n).contains(F.lit(key)) for n in names]
-    elif text is not None:
-        conds = [match_text(text).contains(F.lit(term))]
+        conds = [F.col(f"_key{i}").contains(F.lit(key)) for i in range(n_names)]
+    elif has_text:
+        conds = [F.col("_text").contains(F.lit(term))]
     else:
         return None
+    if not conds:
+        return None
     cond = conds[0]
     for c in conds[1:]:
         cond = cond | c
@@ -36,20 +38,26 @@ def _hit_counts(df: DataFrame, rules: list[tuple[str, str]], names: list[Column]
                 kinds: tuple[str, ...]) -> DataFrame:
     """(rule_no, hits) for every rule of ``kinds`` that fires on at least one row.
 
-    Each row yields the numbers of the rules that fire on it; the explode and
-    count are partially aggregated, so only one small row per rule and task
-    is shuffled.
+    Names and text are normalised once per row; each row then yields the
+    numbers of the rules that fire on it, and the explode and count are
+    partially aggregated, so one small row per rule and task is shuffled.
     """
+    cols = []
+    for i, n in enumerate(names):
+        cols += [F.lower(n).alias(f"_lower{i}"), name_key(n).alias(f"_key{i}")]
+    if text is not None:
+        cols.append(match_text(text).alias("_text"))
+    normalised = df.select(*cols) if cols else df
     fired = []
     for i, (kind, term) in enumerate(rules):
         if kind in kinds:
-            cond = _fires(kind, term, names, text)
+            cond = _fires(kind, term, len(names), text is not None)
             if cond is not None:
                 fired.append(F.when(cond, F.lit(i)))
     if not fired:
         return df.sparkSession.createDataFrame([], "rule_no int, hits bigint")
-    hits = F.filter(F.array(*fired), lambda x: x.isNotNull())
-    return (df.select(F.explode(hits).alias("rule_no"))
+    return (normalised.select(F.explode(F.array(*fired)).alias("rule_no"))
+            .where(F.col("rule_no").isNotNull())
             .groupBy("rule_no").agg(F.count(F.lit(1)).alias("hits")))
 
 
