@@ -113,9 +113,16 @@ def write_saved_posts(posts: DataFrame, path: str) -> None:
     indexed.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# On reading, the parser returns ``nullValue`` for an unquoted empty field and
+# ``emptyValue`` for a quoted one, and Spark turns values equal to
+# ``nullValue`` into null: a marker no text contains keeps the two apart.
+READ_NULL_MARKER = "\u0000"
+
+
 def read_saved_posts_file(spark: SparkSession, path: str) -> DataFrame:
     """Read saved posts with the declared schema and drop the index column."""
-    read_opts = {**CSV_OPTIONS, "emptyValue": "", "enforceSchema": "true", "mode": "FAILFAST"}
+    read_opts = {**CSV_OPTIONS, "nullValue": READ_NULL_MARKER, "emptyValue": "", "enforceSchema": "true",
+                 "mode": "FAILFAST"}
     return spark.read.schema(SAVED_POSTS_SCHEMA).options(**read_opts).csv(path).drop("_c0")
 
 
