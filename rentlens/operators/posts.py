@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.dates import report_date, resolve_date_label
 from rentlens.operators.matching import is_agent_name, post_status, segment
+
+__all__ = ["is_agent_name"]
 from rentlens.sources.lexicon import LexiconRules
 
 FEED = ["run_id", "group_id"]

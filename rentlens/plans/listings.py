@@ -57,6 +57,15 @@ def screen_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return screened(spark, base_dir).select("url", "owner", "profile_id", "keep", "reason")
 
 
+def screening_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed listings kept or dropped per screening rule, and pages without a listing."""
+    parsed = extract_listings(spark, base_dir)
+    screened_ = L.screen(parsed, extract_profiles(spark, base_dir), lexicon_rules(spark, base_dir))
+    reason = F.when(F.col("error").isNotNull(), F.col("error")).otherwise(F.col("reason"))
+    keep = F.when(F.col("error").isNull(), F.col("keep")).otherwise(F.lit(False))
+    return screened_.groupBy(reason.alias("reason"), keep.alias("keep")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def project_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept listings as the 13-column rental record with cleaned price."""
     return L.rental_record(screened(spark, base_dir).where("keep")).select(*L.RECORD_COLUMNS)

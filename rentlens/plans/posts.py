@@ -206,3 +206,36 @@ def reposted_links(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.min("observed_at").alias("first_seen"),
                  F.max("observed_at").alias("last_seen"))
             .where(F.col("n_runs") >= 2))
+
+
+def collection_outcomes_of(obs: DataFrame, rules: LexiconRules, *, days_limit: int = 5, tolerance: int = 5,
+                           max_posts: int = 100) -> DataFrame:
+    """Per feed and outcome, how many distinct observations ended that way.
+
+    Outcomes follow the collector's order: ``agent`` (skipped), ``stale_cut``
+    (the stale row that ends the feed and every row after it), ``after_cap``
+    (after the last of ``max_posts`` kept posts), ``no_link``,
+    ``repeated_link`` and ``kept``.  The kept set and the stale cut come
+    from the collector itself and are joined back on the feed key.
+    """
+    rows = P.with_post_dates(obs.distinct())
+    agent = P.is_agent_name(F.col("author"), rules) | P.is_agent_name(F.col("shared_author"), rules)
+    rows = P.flag_stale(rows.withColumn("_agent", agent), days_limit)
+    cuts = P.stale_cuts(rows.where(~F.col("_agent")).drop("_agent"), tolerance)
+    kept = P.collect_posts(obs, rules, days_limit=days_limit, tolerance=tolerance, max_posts=max_posts)
+    kept_keys = kept.select(*P.KEY, F.lit(True).alias("_kept"))
+    full_feeds = (kept.groupBy(*P.FEED).agg(F.count(F.lit(1)).alias("_n"), F.max("seq").alias("_cap_seq"))
+                  .where(F.col("_n") >= max_posts).drop("_n"))
+    labelled = (rows.join(cuts, P.FEED, "left").join(full_feeds, P.FEED, "left").join(kept_keys, P.KEY, "left"))
+    outcome = (F.when(F.col("_cap_seq").isNotNull() & (F.col("seq") > F.col("_cap_seq")), "after_cap")
+               .when(F.col("_cut_seq").isNotNull() & (F.col("seq") >= F.col("_cut_seq")), "stale_cut")
+               .when(F.col("_agent"), "agent")
+               .when(F.col("post_link").isNull() | (F.col("post_link") == ""), "no_link")
+               .when(F.col("_kept"), "kept")
+               .otherwise("repeated_link"))
+    return labelled.groupBy("run_id", "group_id", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def collection_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every observation of every feed fared in the collector, counted per feed."""
+    return collection_outcomes_of(observations(spark, base_dir), lexicon_rules(spark, base_dir))
