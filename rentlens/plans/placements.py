@@ -106,31 +106,39 @@ def plan_repost(spark: SparkSession, base_dir: str, campaign: str | None = None,
                          "content", "images", "n_images")
 
 
-def campaign_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per campaign: rooms, photos, texts, targets, planned posts and attempt outcomes."""
-    rooms = room_images(read_table(spark, base_dir, "room_files")).groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("rooms"), F.count_if(F.col("n_images") == 0).alias("rooms_without_images"))
-    msgs = read_table(spark, base_dir, "ad_messages", ["campaign_id"]).groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("messages"))
-    tgts = read_table(spark, base_dir, "target_groups", ["campaign_id"]).groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("targets"))
+def campaign_summary(spark: SparkSession, base_dir: str, footer: str = "") -> DataFrame:
+    """Per campaign: rooms, photos, texts, targets, planned posts and attempt outcomes.
+
+    Room counts and planned posts come from the plan table, so a campaign
+    without target groups plans nothing and counts no rooms.
+    """
+    files = read_table(spark, base_dir, "room_files")
+    messages = read_table(spark, base_dir, "ad_messages")
+    targets = read_table(spark, base_dir, "target_groups")
+    plan = placement_plan(files, messages, targets, footer).groupBy("campaign_id").agg(
+        F.count_distinct("room").alias("rooms"),
+        F.count_distinct(F.when(F.col("n_images") == 0, F.col("room"))).alias("rooms_without_images"),
+        F.count(F.lit(1)).alias("planned"))
+    msgs = messages.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("messages"))
+    tgts = targets.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("targets"))
     att = read_table(spark, base_dir, "post_attempts", ["campaign_id", "success"]).groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("success")).alias("successes"),
         F.count_if(~F.col("success")).alias("failures"), F.count_if(F.col("success").isNull()).alias("unknown"))
-    metrics = ["rooms", "rooms_without_images", "messages", "targets", "attempts", "successes",
+    metrics = ["rooms", "rooms_without_images", "planned", "messages", "targets", "attempts", "successes",
                "failures", "unknown"]
-    parts = [rooms, msgs, tgts, att]
+    # One row per campaign and part, summed per campaign: a missing part counts 0.
     stacked = None
-    for part in parts:
+    for part in [plan, msgs, tgts, att]:
         filled = part.select("campaign_id", *[(F.col(m) if m in part.columns else F.lit(0)).cast("long").alias(m)
                                                for m in metrics])
         stacked = filled if stacked is None else stacked.unionByName(filled)
-    totals = stacked.groupBy("campaign_id").agg(*[F.sum(m).alias(m) for m in metrics])
+    files_only = files.select("campaign_id").distinct().select(
+        "campaign_id", *[F.lit(0).cast("long").alias(m) for m in metrics])
+    totals = stacked.unionByName(files_only).groupBy("campaign_id").agg(*[F.sum(m).alias(m) for m in metrics])
     return totals.select(
         "campaign_id", "rooms", "rooms_without_images", "messages",
         F.greatest(F.col("messages") - F.col("rooms"), F.lit(0)).alias("spare_messages"),
-        "targets", (F.col("rooms") * F.col("targets")).alias("planned"),
-        "attempts", "successes", "failures", "unknown")
+        "targets", "planned", "attempts", "successes", "failures", "unknown")
 
 
 def latest_outcomes_of(attempts: DataFrame) -> DataFrame:

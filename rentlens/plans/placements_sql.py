@@ -36,8 +36,9 @@ PLAN_PLACEMENTS = "WITH " + PLAN_CTE + " SELECT * FROM plan"
 CAMPAIGN_SUMMARY = "WITH " + PLAN_CTE + r""",
 ids AS (SELECT campaign_id FROM room_files UNION SELECT campaign_id FROM ad_messages
         UNION SELECT campaign_id FROM target_groups UNION SELECT campaign_id FROM post_attempts),
-r AS (SELECT campaign_id, count(*) AS rooms, count(*) FILTER (WHERE len(images) = 0) AS rooms_without_images
-      FROM room_check GROUP BY ALL),
+r AS (SELECT campaign_id, count(DISTINCT room) AS rooms,
+             count(DISTINCT room) FILTER (WHERE n_images = 0) AS rooms_without_images
+      FROM plan GROUP BY ALL),
 m AS (SELECT campaign_id, count(*) AS messages FROM ad_messages GROUP BY ALL),
 t AS (SELECT campaign_id, count(*) AS targets FROM target_groups GROUP BY ALL),
 p AS (SELECT campaign_id, count(*) AS planned FROM plan GROUP BY ALL),
