@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.dates import report_date
-from rentlens.functions.text import ascii_digits, contains_any
-from rentlens.operators.matching import agent_flag, is_agent_name
+from rentlens.functions.text import ascii_digits
+from rentlens.operators.matching import RuleTest, agent_flag_of, agent_flag_tests, name_flag, name_tests, \
+    with_rule_flags
 from rentlens.sources.lexicon import LexiconRules
 
 # Text of the last pagination link while more result pages follow.
@@ -37,10 +38,11 @@ def profile_id_from_onclick(onclick) -> F.Column:
 
 def profile_flags(profiles: DataFrame, rules: LexiconRules) -> DataFrame:
     """One row per profile id: whether a non-empty self-description reads like an agent's."""
-    flag = (F.col("profile_text").isNotNull() & (F.col("profile_text") != "")
-            & agent_flag(F.col("profile_text"), rules, "profile_phrase"))
-    return (profiles.where(F.col("profile_id").isNotNull())
-            .groupBy("profile_id").agg(F.bool_or(flag).alias("_agent_profile")))
+    text = F.col("profile_text")
+    flagged = with_rule_flags(profiles.where(F.col("profile_id").isNotNull()), rules,
+                              agent_flag_tests("_pf", text, "profile_phrase"))
+    flag = text.isNotNull() & (text != "") & agent_flag_of("_pf", text)
+    return flagged.groupBy("profile_id").agg(F.bool_or(flag).alias("_agent_profile"))
 
 
 def screen(listings: DataFrame, profiles: DataFrame, rules: LexiconRules) -> DataFrame:
@@ -52,14 +54,17 @@ def screen(listings: DataFrame, profiles: DataFrame, rules: LexiconRules) -> Dat
     """
     df = listings.withColumn("profile_id", profile_id_from_onclick(F.col("onclick")))
     df = df.join(profile_flags(profiles, rules), "profile_id", "left")
-    reason = (F.when(contains_any(F.col("title"), rules.of("owner_phrase")), "owner_title")
-              .when(is_agent_name(F.col("owner"), rules), "name")
-              .when(agent_flag(F.col("content"), rules, "agent_phrase"), "content")
+    tests = ([RuleTest("_owner_title", "owner_phrase", F.col("title"))] + name_tests("_name", F.col("owner"))
+             + agent_flag_tests("_cf", F.col("content"), "agent_phrase"))
+    df = with_rule_flags(df, rules, tests)
+    reason = (F.when(F.col("_owner_title"), "owner_title")
+              .when(name_flag("_name"), "name")
+              .when(agent_flag_of("_cf", F.col("content")), "content")
               .when(F.coalesce(F.col("_agent_profile"), F.lit(False)), "profile")
               .otherwise("clean"))
     return (df.withColumn("reason", reason)
             .withColumn("keep", F.col("reason").isin("owner_title", "clean"))
-            .drop("_agent_profile"))
+            .drop("_agent_profile", *[t.column for t in tests]))
 
 
 def clean_price(price_text) -> F.Column:

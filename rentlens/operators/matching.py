@@ -1,30 +1,161 @@
-"""Agent-name and phrase rules as Column expressions.
+"""Agent-name and phrase rules as flag columns.
 
 Names match exactly after lowercasing, or by fragment: a fragment occurs in
 the name once both lose U+0020 spaces and case.  Phrases match as plain
 substrings of the text with '-' turned into a space and lowercased, so a
 hyphenated phrase never matches a text.  Null never matches.
+
+``with_rule_flags`` adds one boolean column per rule test.  For a lexicon
+held as literals the tests are Column expressions; for a larger, broadcast
+lexicon they run in one ``mapInPandas`` pass with an Aho-Corasick automaton
+per kind (see ``LexiconRules``).  Label logic then reads the flag columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentlens.functions.text import contains_any, match_text, name_key
 from rentlens.sources.lexicon import LexiconRules
 
 
+@dataclass(frozen=True)
+class RuleTest:
+    """Flag ``column``: ``source`` equals (or contains) a term of ``kind``.
+
+    With ``as_key`` the terms lose U+0020 spaces and case first, as name
+    fragments do.
+    """
+
+    column: str
+    kind: str
+    source: Column
+    contains: bool = True
+    as_key: bool = False
+
+
+def _terms(rules_terms: dict, test: RuleTest) -> list[str]:
+    terms = list(rules_terms.get(test.kind, ()))
+    if test.as_key:
+        terms = [t.replace(" ", "").lower() for t in terms]
+    return [t for t in dict.fromkeys(terms) if t]
+
+
+def _literal(test: RuleTest, rules: LexiconRules) -> Column:
+    terms = _terms(rules.terms, test)
+    if test.contains:
+        return contains_any(test.source, terms)
+    if not terms:
+        return F.lit(False)
+    return F.coalesce(test.source.isin(terms), F.lit(False))
+
+
+def _automaton_flags(specs: list[tuple[str, str, bool, bool]], shared, passthrough: list[str]):
+    def run(batches):
+        import ahocorasick
+
+        terms = shared.value
+        matchers = []
+        for src, kind, contains, as_key in specs:
+            words = list(terms.get(kind, ()))
+            if as_key:
+                words = [w.replace(" ", "").lower() for w in words]
+            words = [w for w in dict.fromkeys(words) if w]
+            if contains and words:
+                auto = ahocorasick.Automaton()
+                for w in words:
+                    auto.add_word(w, w)
+                auto.make_automaton()
+                matchers.append(lambda s, a=auto: s is not None and next(a.iter(s), None) is not None)
+            elif contains:
+                matchers.append(lambda s: False)
+            else:
+                pool = frozenset(words)
+                matchers.append(lambda s, p=pool: s is not None and s in p)
+        for pdf in batches:
+            out = pdf[passthrough].copy()
+            for i, match in enumerate(matchers):
+                values = pdf[f"_src{i}"]
+                out[f"_flag{i}"] = [bool(match(None if v is None or v != v else v)) for v in values]
+            yield out
+    return run
+
+
+def with_rule_flags(df: DataFrame, rules: LexiconRules, tests: list[RuleTest]) -> DataFrame:
+    """Add one boolean column per rule test."""
+    if rules.literal:
+        return df.withColumns({t.column: _literal(t, rules) for t in tests})
+    staged = df.withColumns({f"_src{i}": t.source for i, t in enumerate(tests)})
+    cols = list(df.columns)
+    schema = T.StructType([f for f in df.schema.fields] +
+                          [T.StructField(f"_flag{i}", T.BooleanType()) for i in range(len(tests))])
+    specs = [(f"_src{i}", t.kind, t.contains, t.as_key) for i, t in enumerate(tests)]
+    flagged = staged.mapInPandas(_automaton_flags(specs, rules.shared, cols), schema)
+    return flagged.withColumnsRenamed({f"_flag{i}": t.column for i, t in enumerate(tests)})
+
+
+def name_tests(prefix: str, name: Column) -> list[RuleTest]:
+    return [RuleTest(f"{prefix}_exact", "agent_name", F.lower(name), contains=False),
+            RuleTest(f"{prefix}_fragment", "name_fragment", name_key(name), as_key=True)]
+
+
+def name_flag(prefix: str) -> Column:
+    return F.col(f"{prefix}_exact") | F.col(f"{prefix}_fragment")
+
+
+def with_agent_name_flag(df: DataFrame, rules: LexiconRules, column: str, names: list[str]) -> DataFrame:
+    """Add ``column``: any of ``names`` is a listed agent name."""
+    tests = [t for i, n in enumerate(names) for t in name_tests(f"_n{i}", F.col(n))]
+    flagged = with_rule_flags(df, rules, tests)
+    flag = name_flag("_n0")
+    for i in range(1, len(names)):
+        flag = flag | name_flag(f"_n{i}")
+    return flagged.withColumn(column, flag).drop(*[t.column for t in tests])
+
+
+def with_post_status(df: DataFrame, rules: LexiconRules, content: str = "content",
+                     column: str = "_phrase_status") -> DataFrame:
+    """Add the owner / agent / not sure label of a text; the first rule that fires wins."""
+    t = match_text(F.col(content))
+    tests = [RuleTest("_pw", "welcome", t), RuleTest("_po", "owner_phrase", t), RuleTest("_pa", "agent_phrase", t)]
+    status = (F.when(F.col("_pw"), "agent").when(F.col("_po"), "owner").when(F.col("_pa"), "agent")
+              .otherwise("not sure"))
+    return with_rule_flags(df, rules, tests).withColumn(column, status).drop("_pw", "_po", "_pa")
+
+
+def agent_flag_tests(prefix: str, text: Column, kind: str) -> list[RuleTest]:
+    t = match_text(text)
+    return [RuleTest(f"{prefix}_short", "welcome_short", t), RuleTest(f"{prefix}_owner", "owner_phrase", t),
+            RuleTest(f"{prefix}_kind", kind, t)]
+
+
+def agent_flag_of(prefix: str, text: Column) -> Column:
+    """Portal form of the phrase rules: the short welcome phrase marks an agent,
+    an owner phrase clears, then a phrase of the tested kind marks an agent.  Null is false."""
+    return (F.when(text.isNull(), False)
+            .when(F.col(f"{prefix}_short"), True)
+            .when(F.col(f"{prefix}_owner"), False)
+            .when(F.col(f"{prefix}_kind"), True)
+            .otherwise(False))
+
+
+def segment(content: Column, min_offer_length: int = 150) -> Column:
+    """'seeker' for null or short posts, 'renter' (a room offer) above the limit."""
+    return F.when(F.length(content) > min_offer_length, "renter").otherwise("seeker")
+
+
+# Expression forms for a lexicon held as literals.
+
 def is_agent_name(name: Column, rules: LexiconRules) -> Column:
-    exact = F.lower(name).isin(list(rules.of("agent_name"))) if rules.of("agent_name") else F.lit(False)
-    fragments = [f.replace(" ", "").lower() for f in rules.of("name_fragment")]
-    fragments = [f for f in fragments if f]
-    partial = contains_any(name_key(name), fragments)
-    return F.coalesce(exact | partial, F.lit(False))
+    exact, fragment = (_literal(t, rules) for t in name_tests("_", name))
+    return F.coalesce(exact | fragment, F.lit(False))
 
 
 def post_status(content: Column, rules: LexiconRules) -> Column:
-    """Owner / agent / not sure label of an offer text; first rule that fires wins."""
     t = match_text(content)
     return (F.when(contains_any(t, rules.of("welcome")), "agent")
             .when(contains_any(t, rules.of("owner_phrase")), "owner")
@@ -33,16 +164,9 @@ def post_status(content: Column, rules: LexiconRules) -> Column:
 
 
 def agent_flag(text: Column, rules: LexiconRules, kind: str) -> Column:
-    """Portal form of the phrase rules: the short welcome phrase marks an agent,
-    an owner phrase clears, then a ``kind`` phrase marks an agent.  Null is false."""
     t = match_text(text)
     return (F.when(text.isNull(), False)
             .when(contains_any(t, rules.of("welcome_short")), True)
             .when(contains_any(t, rules.of("owner_phrase")), False)
             .when(contains_any(t, rules.of(kind)), True)
             .otherwise(False))
-
-
-def segment(content: Column, min_offer_length: int = 150) -> Column:
-    """'seeker' for null or short posts, 'renter' (a room offer) above the limit."""
-    return F.when(F.length(content) > min_offer_length, "renter").otherwise("seeker")

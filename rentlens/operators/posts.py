@@ -17,9 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.dates import report_date, resolve_date_label
-from rentlens.operators.matching import is_agent_name, post_status, segment
-
-__all__ = ["is_agent_name"]
+from rentlens.operators.matching import segment, with_agent_name_flag, with_post_status
 from rentlens.sources.lexicon import LexiconRules
 
 FEED = ["run_id", "group_id"]
@@ -46,7 +44,8 @@ def with_post_dates(obs: DataFrame, as_of: str = "observed_at") -> DataFrame:
 
 def exclude_agent_posts(df: DataFrame, rules: LexiconRules) -> DataFrame:
     """Drop rows whose author or shared author is a listed agent name."""
-    return df.where(~(is_agent_name(F.col("author"), rules) | is_agent_name(F.col("shared_author"), rules)))
+    flagged = with_agent_name_flag(df, rules, "_agent", ["author", "shared_author"])
+    return flagged.where(~F.col("_agent")).drop("_agent")
 
 
 def flag_stale(df: DataFrame, days_limit: int = 5, as_of: str = "observed_at") -> DataFrame:
@@ -135,8 +134,8 @@ RAW_LOG_COLUMNS = ["run_id", "group_id", "seq", "date", "author", "shared_author
 def triage(posts: DataFrame, rules: LexiconRules, min_offer_length: int = 150) -> DataFrame:
     """Add ``segment`` (seeker or renter) and, for renters, ``status``."""
     seg = segment(F.col("content"), min_offer_length)
-    return (posts.withColumn("segment", seg)
-            .withColumn("status", F.when(seg == "renter", post_status(F.col("content"), rules))))
+    return (with_post_status(posts, rules).withColumn("segment", seg)
+            .withColumn("status", F.when(seg == "renter", F.col("_phrase_status"))).drop("_phrase_status"))
 
 
 def agent_author_counts(triaged: DataFrame) -> DataFrame:

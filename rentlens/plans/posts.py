@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.dates import resolve_date_label
 from rentlens.operators import posts as P
-from rentlens.operators.matching import post_status, segment
+from rentlens.operators.matching import segment, with_agent_name_flag, with_post_status
 from rentlens.sources.lexicon import LexiconRules, read_lexicon
 from rentlens.sources.tables import read_table
 
@@ -80,8 +80,9 @@ def classify_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     obs = distinct_keys(read_table(spark, base_dir, "observations",
                                    ["run_id", "group_id", "seq", "author", "post_link", "content"]))
     seg = segment(F.col("content"))
-    return obs.select("run_id", "group_id", "seq", "author", "post_link", seg.alias("segment"),
-                      F.when(seg == "renter", post_status(F.col("content"), rules)).alias("status"))
+    return with_post_status(obs, rules).select(
+        "run_id", "group_id", "seq", "author", "post_link", seg.alias("segment"),
+        F.when(seg == "renter", F.col("_phrase_status")).alias("status"))
 
 
 def review_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,8 +92,9 @@ def review_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
                                    ["run_id", "group_id", "seq", "content", "review_label"])
                         .where(F.col("review_label").isNotNull()))
     seg = segment(F.col("content"))
-    status = F.when(seg == "renter", post_status(F.col("content"), rules)).otherwise("seeker")
-    return obs.groupBy("review_label", status.alias("status")).agg(F.count(F.lit(1)).alias("n"))
+    status = F.when(seg == "renter", F.col("_phrase_status")).otherwise("seeker")
+    return (with_post_status(obs, rules)
+            .groupBy("review_label", status.alias("status")).agg(F.count(F.lit(1)).alias("n")))
 
 
 # --- dates and validation -----------------------------------------------------
@@ -219,8 +221,7 @@ def collection_outcomes_of(obs: DataFrame, rules: LexiconRules, *, days_limit: i
     from the collector itself and are joined back on the feed key.
     """
     rows = P.with_post_dates(obs.distinct())
-    agent = P.is_agent_name(F.col("author"), rules) | P.is_agent_name(F.col("shared_author"), rules)
-    rows = P.flag_stale(rows.withColumn("_agent", agent), days_limit)
+    rows = P.flag_stale(with_agent_name_flag(rows, rules, "_agent", ["author", "shared_author"]), days_limit)
     cuts = P.stale_cuts(rows.where(~F.col("_agent")).drop("_agent"), tolerance)
     kept = P.collect_posts(obs, rules, days_limit=days_limit, tolerance=tolerance, max_posts=max_posts)
     kept_keys = kept.select(*P.KEY, F.lit(True).alias("_kept"))

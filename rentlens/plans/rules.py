@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,14 +62,80 @@ def _hit_counts(df: DataFrame, rules: list[tuple[str, str]], names: list[Column]
             .groupBy("rule_no").agg(F.count(F.lit(1)).alias("hits")))
 
 
+def _fired_ids(rules: list[tuple[str, str]], kinds: tuple[str, ...], n_names: int, has_text: bool, shared):
+    """mapInPandas body for a broadcast lexicon: the numbers of the rules firing on each row."""
+    def run(batches):
+        import ahocorasick
+
+        exact, frag_auto, text_auto = {}, None, None
+        frags, texts = {}, {}
+        for i, (kind, term) in enumerate(rules):
+            if kind not in kinds:
+                continue
+            if kind == "agent_name":
+                exact.setdefault(term, []).append(i)
+            elif kind == "name_fragment":
+                frags.setdefault(term.replace(" ", "").lower(), []).append(i)
+            elif has_text:
+                texts.setdefault(term, []).append(i)
+
+        def build(words):
+            if not words:
+                return None
+            auto = ahocorasick.Automaton()
+            for w, ids in words.items():
+                auto.add_word(w, ids)
+            auto.make_automaton()
+            return auto
+
+        frag_auto, text_auto = build(frags), build(texts)
+
+        def found(auto, s):
+            if auto is None or s is None or s != s:
+                return set()
+            return {i for _, ids in auto.iter(s) for i in ids}
+
+        for pdf in batches:
+            out = []
+            for row in pdf.to_dict("records"):
+                hit = set()
+                for j in range(n_names):
+                    low, key = row[f"_lower{j}"], row[f"_key{j}"]
+                    if low is not None and low == low:
+                        hit.update(exact.get(low, ()))
+                    hit |= found(frag_auto, key)
+                if has_text:
+                    hit |= found(text_auto, row["_text"])
+                out.append(sorted(hit))
+            yield pd.DataFrame({"ids": out})
+    return run
+
+
+def _hit_counts_shared(df: DataFrame, rules, names, text, kinds, shared) -> DataFrame:
+    cols = []
+    for i, n in enumerate(names):
+        cols += [F.lower(n).alias(f"_lower{i}"), name_key(n).alias(f"_key{i}")]
+    if text is not None:
+        cols.append(match_text(text).alias("_text"))
+    ids = df.select(*cols).mapInPandas(_fired_ids(rules, kinds, len(names), text is not None, shared),
+                                       "ids array<int>")
+    return (ids.select(F.explode("ids").alias("rule_no"))
+            .groupBy("rule_no").agg(F.count(F.lit(1)).alias("hits")))
+
+
 def term_hits(posts: DataFrame, listings: DataFrame, profiles: DataFrame, lexicon: LexiconRules) -> DataFrame:
     spark = posts.sparkSession
     rules = [(k, t) for k in sorted(lexicon.terms) for t in lexicon.of(k)]
+    if lexicon.literal:
+        count = _hit_counts
+    else:
+        def count(df, rules_, names, text, kinds):
+            return _hit_counts_shared(df, rules_, names, text, kinds, lexicon.shared)
     long_text = F.when(F.length("content") > 150, F.col("content"))
-    post_hits = _hit_counts(posts, rules, [F.col("author"), F.col("shared_author")], long_text,
+    post_hits = count(posts, rules, [F.col("author"), F.col("shared_author")], long_text,
                             NAME_KINDS + TEXT_KINDS)
-    listing_hits = _hit_counts(listings, rules, [F.col("owner")], F.col("content"), NAME_KINDS + TEXT_KINDS)
-    profile_hits = _hit_counts(profiles, rules, [], F.col("profile_text"), ("profile_phrase",))
+    listing_hits = count(listings, rules, [F.col("owner")], F.col("content"), NAME_KINDS + TEXT_KINDS)
+    profile_hits = count(profiles, rules, [], F.col("profile_text"), ("profile_phrase",))
     table = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rules)],
                                   "rule_no int, kind string, term string")
     return (table

@@ -25,9 +25,11 @@ def test_load_lexicon(spark):
 def test_size_check(spark):
     big = spark.createDataFrame([("agent_name", f"name {i}") for i in range(50)], "kind string, term string")
     try:
-        LexiconRules.collect(big, max_terms=10)
+        LexiconRules.collect(big, max_broadcast_bytes=100)
     except LexiconTooLarge:
         pass
     else:
         raise AssertionError("expected the size check to refuse")
-    assert len(LexiconRules.collect(big).of("agent_name")) == 50
+    assert not LexiconRules.collect(big, max_terms=10).literal
+    small = LexiconRules.collect(big)
+    assert small.literal and len(small.of("agent_name")) == 50
