@@ -88,15 +88,12 @@ def report_date(col: Column) -> Column:
 
 
 def whole_seconds(start: Column, end: Column) -> Column:
-    """``end - start`` in whole seconds, fractions dropped toward zero."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return _div_toward_zero(micros, 1_000_000)
+    """``end - start`` in whole seconds, fractions dropped toward zero.
 
-
-def _div_toward_zero(value: Column, divisor: int) -> Column:
-    # |value| minus its remainder is an exact multiple of the divisor.
-    whole = F.abs(value) - F.pmod(F.abs(value), F.lit(divisor))
-    return (F.signum(value) * (whole / F.lit(divisor))).cast("long")
+    Computed on the naive wall-clock values, so no session time zone (and no
+    daylight-saving change) enters the difference.
+    """
+    return F.timestamp_diff("SECOND", start, end)
 
 
 def clock_text(seconds: Column) -> Column:
