@@ -83,7 +83,8 @@ def find_owner_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     cards = limited_cards(spark, base_dir).select("start_url", "page_no", "card_no", "url")
     kept = screened(spark, base_dir).where("keep")
     records = L.rental_record(kept).select(*L.RECORD_COLUMNS)
-    joined = cards.join(records, "url", "inner")
+    # Owner volumes are counted from, and joined back to, the same rows: parse once.
+    joined = materialize(cards.join(records, "url", "inner"))
     return L.split_by_owner_volume(joined).select(*OWNER_LISTING_COLUMNS)
 
 

@@ -56,13 +56,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where an expensive result (parsed pages) feeds two branches of one
-    plan; the reliable checkpoint survives executor loss and parses once.
+    plan.  The table cuts the lineage, survives executor loss and is computed
+    once (an unpersisted ``checkpoint()`` would compute it twice).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def scratch_dir(spark, name: str) -> str:
