@@ -1,4 +1,7 @@
-"""The collector's rules on small feeds, and against a sequential model on the odd tables."""
+"""The collector's rules on small feeds, and against a sequential model on the odd tables.
+
+Feeds, names and links built here are made up for the test.
+"""
 
 from __future__ import annotations
 

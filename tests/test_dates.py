@@ -1,4 +1,7 @@
-"""Age labels to dates: each rule, Thai digits, literal years and impossible days."""
+"""Age labels to dates: each rule, Thai digits, literal years and impossible days.
+
+Labels below are made up for the test, shaped like real age labels.
+"""
 
 from __future__ import annotations
 

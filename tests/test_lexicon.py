@@ -1,4 +1,7 @@
-"""The rule sheet as a long (kind, term) table."""
+"""The rule sheet as a long (kind, term) table.
+
+Sheet cells below are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Listing screening order, prices, the owner-volume split, page limits and the next-page walk."""
+"""Listing screening order, prices, the owner-volume split, page limits and the next-page walk.
+
+Listings, owners, profiles and pages below are made up for the test.
+"""
 
 from __future__ import annotations
 

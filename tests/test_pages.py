@@ -1,4 +1,7 @@
-"""Extractors on hand-written pages: fields, text rules, missing parts and truncation."""
+"""Extractors on hand-written pages: fields, text rules, missing parts and truncation.
+
+The pages, names and texts below are made up for the test.
+"""
 
 from __future__ import annotations
 

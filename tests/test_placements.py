@@ -1,4 +1,7 @@
-"""Room photos, positional pairing with ad texts, and attempt outcomes."""
+"""Room photos, positional pairing with ad texts, and attempt outcomes.
+
+Campaigns, rooms, files and attempts below are made up for the test.
+"""
 
 from __future__ import annotations
 

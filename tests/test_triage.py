@@ -1,4 +1,7 @@
-"""Seeker / renter split and the owner / agent phrase rules."""
+"""Seeker / renter split and the owner / agent phrase rules.
+
+Post texts below are made up for the test.
+"""
 
 from __future__ import annotations
 
