@@ -167,9 +167,19 @@ def _nonempty(col: str):
     return F.when(F.col(col) != "", F.col(col))
 
 
+def distinct_observations(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """One row per (run_id, group_id, seq) with only ``columns`` read.
+
+    Rows sharing a key are re-delivered copies of one observation, so
+    counting keys counts identical rows once, while the scan and the shuffle
+    carry only the key and the needed columns, never the post text.
+    """
+    return distinct_keys(read_table(spark, base_dir, "observations", P.KEY + columns))
+
+
 def audit_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: rows, rows without a link, rows left after dropping them."""
-    obs = observations(spark, base_dir).distinct()
+    obs = distinct_observations(spark, base_dir, ["post_link"])
     return (obs.groupBy("run_id")
             .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("post_link").isNull()).alias("null_links"))
             .select("run_id", "total", "null_links", (F.col("total") - F.col("null_links")).alias("remaining")))
@@ -177,7 +187,7 @@ def audit_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def group_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per group across all runs: runs, rows, distinct links and authors, time span."""
-    obs = observations(spark, base_dir).distinct()
+    obs = distinct_observations(spark, base_dir, ["post_link", "author", "observed_at"])
     return obs.groupBy("group_id").agg(
         F.count_distinct("run_id").alias("runs"),
         F.count(F.lit(1)).alias("observed"),
