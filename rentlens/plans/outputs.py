@@ -71,7 +71,11 @@ def report_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def write_report_files(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Overwrite each report as Parquet; an empty report keeps its full schema."""
+    """Overwrite each report as Parquet; an empty report keeps its full schema.
+
+    Reports are replaced on every run by design: each ``out_dir/<name>``
+    folder holds only that report.
+    """
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
 

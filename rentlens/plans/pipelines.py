@@ -14,6 +14,8 @@ folder) and writes every product from it:
 * ``run_media_flow``: permalink text and photos, and pages without a post dialog.
 
 Every function returns a small table of (output, n_rows) as read back.
+``out_dir`` should be a new folder: a flow never replaces existing tables,
+except the raw post log, where rewriting a run replaces that run's rows.
 """
 
 from __future__ import annotations
@@ -31,8 +33,9 @@ from rentlens.sources.tables import read_table
 
 
 def _write(df: DataFrame, out_dir: str, name: str) -> str:
+    """Write a new table; an existing one is an error, so nothing already there is removed."""
     path = f"{out_dir.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
