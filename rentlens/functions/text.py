@@ -34,13 +34,16 @@ def ascii_digits(col: Column) -> Column:
 
 
 def match_text(col: Column) -> Column:
-    """Phrase-matching form of a text: every '-' becomes a space, then lowercase."""
-    return F.lower(F.translate(col, "-", " "))
+    """Phrase-matching form of a text: every '-' becomes a space, then lowercase.
+
+    ``replace`` of one literal is several times faster than ``translate`` on long texts.
+    """
+    return F.lower(F.replace(col, F.lit("-"), F.lit(" ")))
 
 
 def name_key(col: Column) -> Column:
     """Name-fragment form: drop U+0020 spaces only, then lowercase."""
-    return F.lower(F.regexp_replace(col, " ", ""))
+    return F.lower(F.replace(col, F.lit(" "), F.lit("")))
 
 
 def contains_any(text: Column, terms: Iterable[str]) -> Column:
