@@ -173,3 +173,7 @@ REPOSTED_LINKS = _WITH_ALL + """
 SELECT post_link, count(DISTINCT run_id) AS n_runs, count(DISTINCT group_id) AS n_groups,
        min(observed_at) AS first_seen, max(observed_at) AS last_seen
 FROM capped GROUP BY post_link HAVING count(DISTINCT run_id) >= 2"""
+
+AGENT_AUTHOR_COUNTS = _WITH_ALL + ", src AS (SELECT * FROM capped)," + LABELLED_CTE + """
+SELECT author, count(*) AS count FROM labelled_posts
+WHERE segment = 'renter' AND status = 'agent' AND author IS NOT NULL GROUP BY author"""

@@ -20,6 +20,7 @@ CASES = {
     "triage_posts": (post_jobs.triage_posts, posts_sql.TRIAGE_POSTS),
     "classify_observations": (post_jobs.classify_observations, posts_sql.CLASSIFY_OBSERVATIONS),
     "count_segments": (post_jobs.count_segments, posts_sql.COUNT_SEGMENTS),
+    "agent_author_counts": (post_jobs.agent_authors, posts_sql.AGENT_AUTHOR_COUNTS),
     "review_agreement": (post_jobs.review_agreement, posts_sql.REVIEW_AGREEMENT),
     "audit_links": (post_jobs.audit_links, posts_sql.AUDIT_LINKS),
     "group_activity": (post_jobs.group_activity, posts_sql.GROUP_ACTIVITY),
