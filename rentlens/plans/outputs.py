@@ -128,10 +128,3 @@ def read_saved_posts_file(spark: SparkSession, path: str) -> DataFrame:
     read_opts = {**CSV_OPTIONS, "nullValue": READ_NULL_MARKER, "emptyValue": "", "enforceSchema": "true",
                  "mode": "FAILFAST"}
     return spark.read.schema(SAVED_POSTS_SCHEMA).options(**read_opts).csv(path).drop("_c0")
-
-
-def read_saved_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Collected posts written as a saved-posts file and read back."""
-    path = scratch_dir(spark, "saved-posts")
-    write_saved_posts(post_jobs.collect_group_posts(spark, base_dir), path)
-    return read_saved_posts_file(spark, path)

@@ -42,14 +42,16 @@ def test_empty_report_keeps_schema(spark):
     assert back.count() == 0 and back.schema.names == RAW_LOG_SCHEMA.names
 
 
-def test_saved_posts_job_returns_collected_rows(spark):
+def test_saved_posts_and_log_keep_collected_rows(spark):
     from rentlens.operators.posts import RAW_LOG_COLUMNS
-    from rentlens.plans.outputs import append_raw_posts, read_saved_posts
+    from rentlens.plans.outputs import append_raw_posts
     from rentlens.plans.posts import collect_group_posts
     from tests.conftest import data_root
 
     base = str(data_root() / "odd")
     expected = collect_group_posts(spark, base).select(*RAW_LOG_COLUMNS)
-    for got in (read_saved_posts(spark, base), append_raw_posts(spark, base)):
+    path = tempfile.mkdtemp(prefix="saved-") + "/posts"
+    write_saved_posts(expected, path)
+    for got in (read_saved_posts_file(spark, path), append_raw_posts(spark, base)):
         assert got.count() == expected.count()
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
