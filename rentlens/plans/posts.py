@@ -75,26 +75,31 @@ def segment_counts(triaged_df: DataFrame) -> DataFrame:
 
 
 def classify_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Seeker / renter and owner / agent labels for every distinct observation."""
+    """Seeker / renter and owner / agent labels for every distinct observation.
+
+    Labels are computed row by row before the rows are reduced to one per
+    key (copies are identical), so the shuffle carries labels, not post text.
+    """
     rules = lexicon_rules(spark, base_dir)
-    obs = distinct_keys(read_table(spark, base_dir, "observations",
-                                   ["run_id", "group_id", "seq", "author", "post_link", "content"]))
+    obs = read_table(spark, base_dir, "observations", ["run_id", "group_id", "seq", "author", "post_link", "content"])
     seg = segment(F.col("content"))
-    return with_post_status(obs, rules).select(
+    labelled = with_post_status(obs, rules).select(
         "run_id", "group_id", "seq", "author", "post_link", seg.alias("segment"),
         F.when(seg == "renter", F.col("_phrase_status")).alias("status"))
+    return distinct_keys(labelled)
 
 
 def review_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the phrase labels compare with manual review labels."""
     rules = lexicon_rules(spark, base_dir)
-    obs = distinct_keys(read_table(spark, base_dir, "observations",
-                                   ["run_id", "group_id", "seq", "content", "review_label"])
-                        .where(F.col("review_label").isNotNull()))
+    obs = (read_table(spark, base_dir, "observations", ["run_id", "group_id", "seq", "content", "review_label"])
+           .where(F.col("review_label").isNotNull()))
     seg = segment(F.col("content"))
     status = F.when(seg == "renter", F.col("_phrase_status")).otherwise("seeker")
-    return (with_post_status(obs, rules)
-            .groupBy("review_label", status.alias("status")).agg(F.count(F.lit(1)).alias("n")))
+    labelled = with_post_status(obs, rules).select("run_id", "group_id", "seq", "review_label",
+                                                   status.alias("status"))
+    return (distinct_keys(labelled)
+            .groupBy("review_label", "status").agg(F.count(F.lit(1)).alias("n")))
 
 
 # --- dates and validation -----------------------------------------------------
