@@ -15,22 +15,45 @@ EXTRACTED_COLUMNS = ["run_id", "group_id", "snapshot_no", "seq", "post_id", "aut
                      "date_label", "content", "post_link"]
 
 
+SNAPSHOT_BLOCK = 1024
+
+
+def snapshot_offsets(page_rows: DataFrame, block: int = SNAPSHOT_BLOCK) -> DataFrame:
+    """Per snapshot, how many articles the earlier snapshots of its feed hold.
+
+    A two-level running total: snapshots are grouped into blocks of
+    ``block`` numbers; block totals are summed per feed (one row per block)
+    and totals within a block are summed per block.  No window ever holds
+    more than ``block`` rows or one row per block of a feed, so a feed with
+    very many snapshots is still spread over many tasks.
+    """
+    paged = page_rows.select("run_id", "group_id", "snapshot_no", "n_articles",
+                             F.floor(F.col("snapshot_no") / block).alias("_block"))
+    blocks = paged.groupBy("run_id", "group_id", "_block").agg(F.sum("n_articles").alias("_block_total"))
+    before_block = Window.partitionBy("run_id", "group_id").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    block_offsets = blocks.select("run_id", "group_id", "_block",
+                                  F.coalesce(F.sum("_block_total").over(before_block), F.lit(0)).alias("_base"))
+    within = Window.partitionBy("run_id", "group_id", "_block").orderBy("snapshot_no").rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = paged.select("run_id", "group_id", "snapshot_no", "_block",
+                         F.coalesce(F.sum("n_articles").over(within), F.lit(0)).alias("_local"))
+    return (local.join(block_offsets, ["run_id", "group_id", "_block"])
+            .select("run_id", "group_id", "snapshot_no", (F.col("_base") + F.col("_local")).alias("_offset")))
+
+
 def number_articles(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Articles numbered from 0 per feed by (snapshot_no, position), and the page rows.
 
     ``seq`` is the number of articles in earlier snapshots of the feed plus
-    the article's position.  The running total runs over page rows only (one
-    small row per snapshot), and articles pick up their page's offset by an
-    equi-join on the page key, so no window ever holds a feed's articles.
+    the article's position.  Offsets come from the page rows alone (one small
+    row per snapshot) and articles pick them up by an equi-join on the page
+    key, so no window ever holds a feed's articles.
     """
     page_rows = rows.where(F.col("pos").isNull()).select(
         "run_id", "group_id", "snapshot_no", "captured_at", "n_articles")
-    before = Window.partitionBy("run_id", "group_id").orderBy("snapshot_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = page_rows.select("run_id", "group_id", "snapshot_no",
-                               F.coalesce(F.sum("n_articles").over(before), F.lit(0)).alias("_offset"))
     articles = (rows.where(F.col("pos").isNotNull())
-                .join(offsets, ["run_id", "group_id", "snapshot_no"])
+                .join(snapshot_offsets(page_rows), ["run_id", "group_id", "snapshot_no"])
                 .withColumn("seq", (F.col("_offset") + F.col("pos")).cast("long")))
     return articles, page_rows
 

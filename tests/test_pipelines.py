@@ -37,3 +37,11 @@ def test_listing_placement_media_flows(spark):
     assert got["placement_plan"] == placements.plan_placements(spark, base).count()
     got = sizes(pipelines.run_media_flow(spark, base, tempfile.mkdtemp(prefix="flow-")))
     assert got["post_media"] == feeds.extract_post_media(spark, base).count()
+
+
+def test_snapshot_offsets_across_blocks(spark):
+    # Made-up page rows: one feed with 10 snapshots of 0..9 articles, in blocks of 3.
+    rows = [("r", "g", s, s) for s in range(10)]
+    pages = spark.createDataFrame(rows, "run_id string, group_id string, snapshot_no int, n_articles int")
+    got = {r["snapshot_no"]: r["_offset"] for r in feeds.snapshot_offsets(pages, block=3).collect()}
+    assert got == {s: sum(range(s)) for s in range(10)}
