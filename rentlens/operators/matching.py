@@ -86,9 +86,22 @@ def _automaton_flags(specs: list[tuple[str, str, bool, bool]], shared, passthrou
 
 
 def with_rule_flags(df: DataFrame, rules: LexiconRules, tests: list[RuleTest]) -> DataFrame:
-    """Add one boolean column per rule test."""
+    """Add one boolean column per rule test.
+
+    Each distinct source (such as the lowercased text) is projected once as
+    its own column and every test reads that column: the optimizer keeps an
+    expensive expression that is read many times in its own projection, so
+    a long text is normalised once per row even when the label logic that
+    reads the flags sits inside a conditional branch.
+    """
     if rules.literal:
-        return df.withColumns({t.column: _literal(t, rules) for t in tests})
+        sources: dict[str, tuple[str, Column]] = {}
+        for t in tests:
+            sources.setdefault(str(t.source), (f"_src_{len(sources)}", t.source))
+        staged = df.withColumns({name: expr for name, expr in sources.values()})
+        flags = {t.column: _literal(RuleTest(t.column, t.kind, F.col(sources[str(t.source)][0]), t.contains,
+                                             t.as_key), rules) for t in tests}
+        return staged.withColumns(flags).drop(*[name for name, _ in sources.values()])
     staged = df.withColumns({f"_src{i}": t.source for i, t in enumerate(tests)})
     cols = list(df.columns)
     schema = T.StructType([f for f in df.schema.fields] +
