@@ -111,3 +111,50 @@ def test_against_sequential_model(spark, scale):
     got = sorted((r[0], r[1], r[2]) for r in jobs.collect_group_posts(spark, base)
                  .select("run_id", "group_id", "seq").collect())
     assert got == expected
+
+
+def outcome_model(obs: pd.DataFrame, rules: LexiconRules, stale: dict, tolerance=5, cap=100):
+    """Each distinct observation's fate in a loop over its feed in seq order."""
+    names = set(rules.of("agent_name"))
+    frags = [f.replace(" ", "").lower() for f in rules.of("name_fragment")]
+
+    def agent(n):
+        return n is not None and (n.lower() in names or any(f in n.replace(" ", "").lower() for f in frags))
+
+    counts = {}
+    for (run, grp), rows in obs.drop_duplicates().groupby(["run_id", "group_id"]):
+        n_stale, seen, kept, stop = 0, set(), 0, None
+        for r in rows.sort_values("seq").itertuples():
+            if stop is not None:
+                out = stop
+            elif agent(r.author) or agent(r.shared_author):
+                out = "agent"
+            elif stale[(r.run_id, r.group_id, r.seq)] and n_stale + 1 >= tolerance:
+                out = stop = "stale_cut"
+            else:
+                n_stale += int(stale[(r.run_id, r.group_id, r.seq)])
+                if r.post_link is None or r.post_link == "":
+                    out = "no_link"
+                elif r.post_link in seen:
+                    out = "repeated_link"
+                else:
+                    seen.add(r.post_link)
+                    kept += 1
+                    out = "kept"
+                    if kept >= cap:
+                        stop = "after_cap"
+            counts[(run, grp, out)] = counts.get((run, grp, out), 0) + 1
+    return counts
+
+
+def test_collection_outcomes_against_loop(spark):
+    from rentlens.plans import posts as jobs
+
+    base = str(data_root() / "odd")
+    rules = jobs.lexicon_rules(spark, base)
+    obs = jobs.observations(spark, base)
+    flagged = P.flag_stale(P.with_post_dates(obs)).select("run_id", "group_id", "seq", "is_stale").collect()
+    stale = {(r[0], r[1], r[2]): r[3] for r in flagged}
+    expected = outcome_model(obs.toPandas().astype(object).where(lambda d: d.notna(), None), rules, stale)
+    got = {(r[0], r[1], r[2]): r[3] for r in jobs.collection_outcomes(spark, base).collect()}
+    assert got == expected
