@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Stored pages can be large; smaller Arrow batches bound a parser's memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.ui.enabled": "false",
     # Stream state (per-feed candidates, per-group outcomes) lives in RocksDB,
     # off the JVM heap, so large state does not pressure executor memory.
