@@ -158,3 +158,20 @@ def test_collection_outcomes_against_loop(spark):
     expected = outcome_model(obs.toPandas().astype(object).where(lambda d: d.notna(), None), rules, stale)
     got = {(r[0], r[1], r[2]): r[3] for r in jobs.collection_outcomes(spark, base).collect()}
     assert got == expected
+
+
+def test_split_observations_keeps_every_row_once(spark):
+    from pyspark.sql import functions as F
+
+    from rentlens.plans import posts as jobs
+
+    base = str(data_root() / "odd")
+    obs = jobs.observations(spark, base)
+    clean, quarantined = jobs.split_observations(obs)
+    assert clean.count() + quarantined.count() == obs.count()
+    assert clean.groupBy(*P.KEY).count().where(F.col("count") > 1).count() == 0
+    reasons = {r[0] for r in quarantined.select("reason").distinct().collect()}
+    assert reasons <= {"missing_key", "conflict", "repeated", "invalid_date"}
+    problems = jobs.validate_observations(spark, base)
+    bad_keys = problems.where(F.col("reason").isin("conflict", "invalid_date")).select(*P.KEY)
+    assert clean.join(bad_keys, P.KEY, "left_semi").count() == 0
