@@ -1,0 +1 @@
+"""DataFrame-in, DataFrame-out steps of the post, listing and rule flows."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the collection, extraction, screening and outcome jobs."""
