@@ -40,3 +40,25 @@ def test_quantile_ranks(spark):
             target = q * n
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(rk - target) for rk in ranks) <= max(1, math.ceil(0.01 * n)) + 1
+
+
+def test_price_and_owner_reports_against_python(spark):
+    base = str(data_root() / "sf0.1")
+    rows = listings.find_owner_listings(spark, base).collect()
+    by_url = {}
+    for r in rows:
+        if r["price_value"] is not None and r["condo_name"] is not None:
+            by_url[r["url"]] = (r["condo_name"], r["price_value"])
+    per_condo = {}
+    for condo, price in by_url.values():
+        per_condo.setdefault(condo, []).append(price)
+    expected = {c: (len(v), min(v), max(v), round(sum(v) / len(v), 6)) for c, v in per_condo.items()}
+    got = {r[0]: (r[1], r[2], r[3], round(r[4], 6)) for r in listings.price_by_condo(spark, base).collect()}
+    assert got == expected
+    owners = {}
+    for r in rows:
+        if r["owner"] is not None:
+            owners[r["owner"]] = owners.get(r["owner"], 0) + 1
+    expected_agents = {o: n for o, n in owners.items() if n >= 4}
+    got_agents = {r[0]: r[1] for r in listings.likely_agent_counts(spark, base).collect()}
+    assert got_agents == expected_agents
