@@ -15,6 +15,7 @@ from rentlens.session import materialize
 ROWS, BANDS = 5, 25  # two sets at a similarity of 0.8 share no band once in 20,000 times
 SLOTS = ROWS * BANDS
 RANK_BITS = 25
+BLOCK = 64  # documents that are compared with as many others at once
 
 
 def superminhash(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -99,6 +100,60 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         f"100 * both >= {percent} * (sum - both)").select("a", "b")
 
 
+def _compare_blocks(percent: int):
+    """The links between two small blocks of documents, from the number of shingles that each pair shares."""
+    def run(batches):
+        for batch in batches:
+            found = []
+            for row in range(batch.num_rows):
+                sides = []
+                for side in ("a", "b"):
+                    docs = batch.column(f"docs_{side}")[row].values
+                    shingles = docs.field("shingles")
+                    sides.append((docs.field("id"), docs.field("root").to_numpy(zero_copy_only=False),
+                                  np.diff(shingles.offsets.to_numpy()), shingles.flatten().to_numpy()))
+                (ids_a, root_a, size_a, set_a), (ids_b, root_b, size_b, set_b) = sides
+                distinct, column = np.unique(np.concatenate([set_a, set_b]), return_inverse=True)
+                owner = np.repeat(np.arange(len(size_a) + len(size_b)), np.concatenate([size_a, size_b]))
+                order = np.argsort(column, kind="stable")
+                column, owner = column[order], owner[order]
+                both = np.zeros((len(size_a), len(size_b)))
+                for low in range(0, len(distinct), 4096):
+                    part = slice(*np.searchsorted(column, [low, low + 4096]))
+                    has = np.zeros((len(size_a) + len(size_b), 4096), np.float32)
+                    has[owner[part], column[part] - low] = 1
+                    both += has[:len(size_a)] @ has[len(size_a):].T
+                linked = 100 * both >= percent * (size_a[:, None] + size_b - both)
+                i, j = np.nonzero(linked & (root_a[:, None] != root_b))
+                found.append(pa.RecordBatch.from_arrays([ids_a.take(pa.array(i)), ids_b.take(pa.array(j))], ["a", "b"]))
+            yield from found
+    return run
+
+
+def _rest(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a bucket that are not yet in one group.
+
+    Members outside the hub's group are compared with all others.  Both are
+    dealt into blocks of about ``BLOCK`` documents, and only links leave the
+    comparison of two blocks, so no pairs are written out.
+    """
+    id_type = sets.schema["id"].dataType.simpleString()
+    hub_root = grouped.filter("id = hub").select("bucket", F.col("root").alias("hub_root"))
+    marked = grouped.join(hub_root, "bucket").withColumn("apart", F.col("root") != F.col("hub_root"))
+    sizes = materialize(marked.groupBy("bucket").agg(F.count_if("apart").alias("n_apart"), F.count(F.lit(1)).alias("n"))
+                        .filter("n_apart > 0"))
+    rows = materialize(marked.join(sizes, "bucket").filter("id != hub").join(sets, "id"))
+
+    def blocks(side: str, some: DataFrame, n: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.expr(f"{n} div {BLOCK} + 1"))
+        return materialize(some.groupBy("bucket", block.alias("block")).agg(
+            F.collect_list(F.struct("id", "root", "shingles")).alias(f"docs_{side}")).drop("block"))
+
+    pairs = blocks("a", rows.filter("apart"), "n_apart").join(blocks("b", rows, "n"), "bucket")
+    return pairs.select("docs_a", "docs_b").mapInArrow(_compare_blocks(percent), f"a {id_type}, b {id_type}").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", n: int = 5,
                     percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``n``-word shingles have a similarity of ``percent`` or more.
@@ -107,7 +162,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     handled as one.  The others are compared where they share a band of the
     signature: first all members of a bucket with its smallest, which joins most
     of a group of copies at once, then the members that are still in different
-    groups with each other.  Every link is confirmed on the full sets.
+    groups with each other, in blocks.  Every link is confirmed on the full sets.
 
     Returns per input row the id, ``n_shingles``, ``component_id`` (smallest id
     reachable by links, its own included) and ``kept`` (it is that id).  A null
@@ -135,14 +190,9 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     star = materialize(members.filter("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
     links = materialize(_verified(star, sets, percent))
     roots = connected_components(links)
-    grouped = materialize(members.join(roots, members["id"] == roots["node"], "left")
-                          .select("bucket", "hub", "id", F.coalesce("root", "id").alias("root")))
-    hub_root = grouped.filter("id = hub").select("bucket", F.col("root").alias("hub_root"))
-    apart = materialize(grouped.join(hub_root, "bucket").filter("root != hub_root").select("bucket", "id", "root"))
-    others = grouped.filter("id != hub").select("bucket", F.col("id").alias("b"), F.col("root").alias("root_b"))
-    rest = apart.join(others, "bucket").filter("root != root_b").select(
-        F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
-    more = materialize(_verified(rest, sets, percent))
+    grouped = members.join(roots, members["id"] == roots["node"], "left").select(
+        "bucket", "hub", "id", F.coalesce("root", "id").alias("root"))
+    more = materialize(_rest(materialize(grouped), sets, percent))
     roots = connected_components(links.union(more))
 
     placed = signed.join(same, ["digest_a", "digest_b", "n_shingles"], "left").select(
