@@ -69,7 +69,7 @@ def materialize(df):
     once (an unpersisted ``checkpoint()`` would compute it twice).
     """
     path = scratch_dir(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
