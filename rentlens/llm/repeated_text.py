@@ -118,7 +118,11 @@ def _repeated(batches):
 
 
 def _surroundings(batches):
-    """For each repeated anchor: the bytes before it and from it on that its windows can cover."""
+    """Each repeated anchor, with the bytes before it and from it on that its windows can cover.
+
+    Bytes that several anchors of a batch share are given once, with the
+    smallest and largest id of the documents that hold them.
+    """
     for batch in pieces(batches, "text", 1 << 20):
         data, at = buffer(batch.column("text"))
         place, hashes = anchors(data, at)
@@ -135,12 +139,23 @@ def _surroundings(batches):
             spots = place[part, None] + np.arange(-BEFORE, LENGTH)
             inside = (spots >= at[owner[part], None]) & (spots < at[owner[part] + 1, None])
             near = np.where(inside, data[np.clip(spots, 0, len(data) - 1)], OUTSIDE).astype(np.uint8)
-            fixed = lambda x: pa.array([r.tobytes() for r in x], pa.binary())
+            rows = np.ascontiguousarray(near)
+            digest = np.zeros(len(rows), U64)
+            for i in range(0, rows.shape[1], 8):
+                digest = mix(digest * U64(0x9E3779B97F4A7C15) + rows[:, i:i + 8].copy().view("<u8")[:, 0])
+            ids = batch.column("id").to_numpy()[owner[part]]
+            order = np.lexsort((ids, digest))
+            new = np.append(True, digest[order][1:] != digest[order][:-1])
+            shown = np.zeros(len(rows), bool)
+            shown[order[new]] = True
+            last = np.zeros(len(rows), np.int64)
+            last[order[new]] = ids[order[np.append(np.flatnonzero(new)[1:], len(order)) - 1]]
+            bytes_of = lambda x: pa.array([r.tobytes() if s else None for r, s in zip(x, shown)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(owner[part])), pa.array(place[part] - at[owner[part]]),
-                 pa.array(np.diff(at)[owner[part]]), pa.array(hashes[part].view(np.int64)),
-                 fixed(near[:, :BEFORE]), fixed(near[:, BEFORE:])],
-                ["id", "at", "n_bytes", "hash", "left", "right"])
+                [pa.array(ids), pa.array(place[part] - at[owner[part]]), pa.array(np.diff(at)[owner[part]]),
+                 pa.array(hashes[part].view(np.int64)), pa.array(digest.view(np.int64)), pa.array(last),
+                 bytes_of(rows[:, :BEFORE]), bytes_of(rows[:, BEFORE:])],
+                ["id", "at", "n_bytes", "hash", "near", "last", "left", "right"])
 
 
 def first_holders(left: np.ndarray, right: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -175,7 +190,7 @@ def _induced(batches):
     """Runs of windows around each anchor that an earlier document holds too."""
     def finish(rows: pa.Table):
         matrix = lambda c, width: np.frombuffer(b"".join(rows[c].to_pylist()), np.uint8).reshape(-1, width)
-        first, last = rows["first"].to_numpy(), rows["last"].to_numpy()
+        first, last = rows["id"].to_numpy(), rows["last"].to_numpy()
         holder = first_holders(matrix("left", BEFORE), matrix("right", LENGTH), first)
         edge = np.ones(holder.shape, bool)
         edge[:, 1:] = holder[:, 1:] != holder[:, :-1]
@@ -234,12 +249,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                          .mapInArrow(_repeated, "id long, hash long"))
     wanted = materialize(shared.groupBy("id").agg(F.collect_list("hash").alias("hashes")))
     found = bloom.matching(docs, wanted, "id").join(wanted, "id").select("id", "text", "hashes").mapInArrow(
-        _surroundings, "id long, at long, n_bytes long, hash long, left binary, right binary")
-    found = materialize(found.withColumn("near", F.xxhash64("left", "right")))
-    # A passage that many documents share is one row from here on.
-    distinct = found.groupBy("hash", "right", "left", "near").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    runs = materialize(distinct.repartition("hash").sortWithinPartitions("right").mapInArrow(
-        _induced, "near long, begin int, end int, holder long"))
+        _surroundings, "id long, at long, n_bytes long, hash long, near long, last long, left binary, right binary")
+    found = materialize(found)
+    # A passage that many documents share is a few rows from here on.
+    runs = materialize(found.filter("left is not null").select("id", "last", "near", "hash", "left", "right")
+                       .repartition("hash").sortWithinPartitions("right")
+                       .mapInArrow(_induced, "near long, begin int, end int, holder long").distinct())
     first = F.greatest(F.col("at") - BEFORE + F.col("begin"), F.lit(0))
     last = F.least(F.col("at") - BEFORE + F.col("end") - 1, F.col("n_bytes") - LENGTH)
     return found.select("id", "at", "n_bytes", "near").join(runs, "near").filter("holder < id").select(
