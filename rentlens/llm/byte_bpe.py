@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.words import buffer, hash_spans, hash_table, pack, pieces, ragged, unpack
-from rentlens.session import materialize
 
 # How a text is split into words before encoding.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,8 +94,8 @@ def _rows(id_type: pa.DataType, rows: list[tuple]) -> pa.RecordBatch:
                                       ["block", "bucket", "ids", "sizes", "data"])
 
 
-def _split(text_col: str, id_col: str):
-    """Per block of documents: their words as places in the block's list of distinct words, and that list in buckets."""
+def _split(text_col: str, id_col: str, lists: bool):
+    """Per block of documents: its list of distinct words in buckets, or its documents' words as places in that list."""
     def run(batches):
         from pyspark import TaskContext
 
@@ -112,7 +111,12 @@ def _split(text_col: str, id_col: str):
             rank = np.empty(len(order), np.int64)
             rank[order] = np.arange(len(order))
             ids = batch.column(id_col)
-            rows = [(block, -1, ids.to_pylist(), pack(np.diff(np.searchsorted(starts, at))), pack(rank[word]))]
+            if not lists:
+                counts = np.append(np.diff(np.searchsorted(starts, at)), len(order))
+                yield _rows(ids.type, [(block, -1, ids.to_pylist(), pack(counts), pack(rank[word]))])
+                block += 1
+                continue
+            rows = []
             begin = starts[place[order]]
             size = np.diff(starts, append=len(data))[place[order]]
             text = data[ragged(begin, size)].tobytes()
@@ -124,7 +128,8 @@ def _split(text_col: str, id_col: str):
                     own = text[ends[low] - size[low]:ends[high - 1]]
                     rows.append((block, b, None, pack(size[low:high]), len(own).to_bytes(8, "little")
                                  + pa.compress(own, codec="zstd", asbytes=True)))
-            yield _rows(ids.type, rows)
+            if rows:
+                yield _rows(ids.type, rows)
             block += 1
     return run
 
@@ -161,6 +166,9 @@ def _assemble(id_col: str):
         ids, counts, words = docs
         size = np.concatenate(sizes) if sizes else np.empty(0, np.int32)
         flat = np.concatenate(tokens) if tokens else np.empty(0, np.int32)
+        counts, distinct = counts[:-1], counts[-1]
+        if distinct != len(size):
+            raise ValueError("the documents changed between two reads; store them as a table first")
         begin = np.cumsum(size) - size
         doc = np.concatenate([[0], np.cumsum(counts)])
         step = max(1, len(counts) // 16)
@@ -198,14 +206,18 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", id_
     the documents are put together again.  So a word crosses the network once per
     block, however often it occurs.
 
-    A null or empty text has no tokens.  Repeated rows give repeated results.
+    ``docs`` is read twice, which costs less than keeping the places on disk in
+    between.  It must have the same rows in the same partitions both times, as
+    a stored table does; if not, the job fails.  A null or empty text has no
+    tokens.  Repeated rows give repeated results.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = SCHEMA.format(id=id_type)
     texts = docs.select(F.col(id_col), F.col(text_col).cast("string").alias(text_col))
-    blocks = materialize(texts.mapInArrow(_split(text_col, id_col), schema))
-    words = blocks.filter("bucket >= 0").repartition("bucket").mapInArrow(_encode(ranks), schema)
-    parts = blocks.filter("bucket < 0").unionByName(words).repartition("block").sortWithinPartitions("block", "bucket")
+    lists = texts.mapInArrow(_split(text_col, id_col, lists=True), schema)
+    places = texts.mapInArrow(_split(text_col, id_col, lists=False), schema)
+    words = lists.repartition("bucket").mapInArrow(_encode(ranks), schema)
+    parts = places.unionByName(words).repartition("block").sortWithinPartitions("block", "bucket")
     return parts.mapInArrow(_assemble(id_col), f"{id_col} {id_type}, ids array<int>")
 
 
