@@ -22,7 +22,7 @@ LENGTH = 4096
 END = 2
 DIMENSIONS, BITS = 3, 16
 FEATURES = 256
-KNOWN_WORDS = 400_000  # words whose ids a task remembers
+KNOWN_WORDS = 800_000  # words whose ids a task remembers
 AXES = [f"axis{i}" for i in range(DIMENSIONS)]
 
 
@@ -42,15 +42,21 @@ def word_encoder(tokenizer_json: str):
     letter = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*shown}))}
     marks = string.punctuation.replace("'", "")
 
+    known: dict[str, list[int]] = {}  # the same words come with other marks behind them
+
+    def part(text: str) -> list[int]:
+        ids = known.get(text)
+        if ids is None:
+            shown = text if text.isascii() else "".join(letter[b] for b in text.encode())
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            ids = known[text] = [t.id for t in model.tokenize(shown)]
+        return ids
+
     def encode(word: str) -> list[int]:
         body = word.rstrip(marks)
         if body.isalpha() and max(body) < "İ":
-            small = body.lower()
-            text = small if small.isascii() else "".join(letter[b] for b in small.encode())
-            ids = [t.id for t in model.tokenize(text)]
-            if len(body) < len(word):
-                ids += [t.id for t in model.tokenize(word[len(body):])]
-            return ids
+            return part(body.lower()) + part(word[len(body):]) if len(body) < len(word) else part(body.lower())
         return tokenizer.encode(word, add_special_tokens=False).ids
 
     return encode
