@@ -22,7 +22,7 @@ UNITS = 8
 BATCH = 512  # windows that run through the network together
 BITS = 16  # size of each table of word and letter features
 PER_CLASS = 1000  # training texts of each label
-LONGEST = 20_000  # characters of a training text
+LONGEST = 10_000  # characters of a training text
 FOLDS = 4
 NOT_LETTERS = [b for b in range(128) if not chr(b).isalnum()]
 INPUTS = 4  # the word, its first 4 and first 5 bytes, its strongest group of 4 bytes
