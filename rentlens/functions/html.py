@@ -8,6 +8,7 @@ the text read up to the cut.
 
 from __future__ import annotations
 
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(["area", "base", "br", "col", "embed", "hr", "img", "input", "link",
@@ -94,7 +95,9 @@ def parse_html(html: str | None) -> Element:
     builder = _TreeBuilder()
     if html:
         builder.feed(html)
-        builder.goahead(False)
+        # The parser holds back text behind a late "&"; on a page cut there, it is all that is left.
+        if builder.rawdata and not builder.rawdata.startswith("<"):
+            builder.handle_data(unescape(builder.rawdata))
     return builder.root
 
 

@@ -13,7 +13,7 @@ rows therefore never has to be gathered whole into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.dates import report_date, resolve_date_label
@@ -21,19 +21,12 @@ from rentlens.operators.matching import segment, with_agent_name_flag, with_post
 from rentlens.sources.lexicon import LexiconRules
 
 FEED = ["run_id", "group_id"]
-KEY = ["run_id", "group_id", "seq"]
+KEY = ["run_id", "group_id", "seq"]  # rows equal in these are copies, so seq alone orders a feed
 
 OBSERVATION_COLUMNS = ["run_id", "group_id", "seq", "observed_at", "date_label", "author",
                        "shared_author", "content", "post_link", "post_id", "review_label"]
 
 
-def _tie_breakers(df: DataFrame, first: list[str]) -> list[Column]:
-    """Order by ``first``, then by every other column, so identical rows sit together
-    and the choice among rows that differ is deterministic."""
-    rest = [c for c in df.columns if c not in first]
-    return [F.col(c).asc_nulls_first() for c in first + rest]
-
-
 def with_post_dates(obs: DataFrame, as_of: str = "observed_at") -> DataFrame:
     """Add ``post_date`` and ``date_rule`` from the Thai age label, read at ``as_of``."""
     resolved = resolve_date_label(F.col("date_label"), F.col(as_of))
@@ -64,7 +57,7 @@ def stale_cuts(df: DataFrame, tolerance: int = 5) -> DataFrame:
     Identical rows share a rank, so a row delivered twice counts once.
     """
     k = max(tolerance, 1)
-    order = Window.partitionBy(*FEED).orderBy(*_tie_breakers(df, ["seq"]))
+    order = Window.partitionBy(*FEED).orderBy("seq")
     return (df.where("is_stale")
             .withColumn("_stale_no", F.dense_rank().over(order))
             .where(F.col("_stale_no") <= k)
@@ -86,13 +79,13 @@ def first_per_link(df: DataFrame) -> DataFrame:
 
     Identical rows are ordered next to each other, so a row read twice counts once.
     """
-    order = Window.partitionBy(*FEED, "post_link").orderBy(*_tie_breakers(df, ["seq"]))
+    order = Window.partitionBy(*FEED, "post_link").orderBy("seq")
     return df.withColumn("_rn", F.row_number().over(order)).where("_rn = 1").drop("_rn")
 
 
 def cap_per_feed(df: DataFrame, n: int = 100) -> DataFrame:
     """Keep the first ``n`` rows of each feed in ``seq`` order."""
-    order = Window.partitionBy(*FEED).orderBy(*_tie_breakers(df, ["seq"]))
+    order = Window.partitionBy(*FEED).orderBy("seq")
     return df.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= n).drop("_rn")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.functions.text import ascii_digits
+from rentlens.operators.matching import segment
 from rentlens.plans.listings import extract_listings
 from rentlens.session import materialize
 from rentlens.sources.tables import read_table
@@ -13,8 +14,10 @@ from rentlens.sources.tables import read_table
 # Thai phone numbers: a leading 0 or +66, then 8 or 9 more digits in groups
 # separated by at most one space, dot or hyphen; not inside a longer number.
 PHONE_PATTERN = r"(?<![0-9+])(?:\+66[ .-]?|0)[0-9](?:[ .-]?[0-9]){7,8}(?![0-9])"
-# LINE chat ids: after "line", "line id", "ไลน์" or "ไอดีไลน์" and an optional colon.
-LINE_ID_PATTERN = r"(?i)(?:line\s*id|line|ไอดีไลน์|ไลน์)\s*[:：]?\s*(@?[a-z0-9][a-z0-9._-]{2,19})"
+# LINE chat ids: after "line id" or "ไอดีไลน์", or after "line" or "ไลน์" with a colon or an @,
+# so that a railway line or the word "online" gives none.
+LINE_ID_PATTERN = (r"(?i)(?<![a-z0-9])(?:(?:line\s*id(?![a-z0-9])|ไอดีไลน์)\s*[:：]?\s*|(?:line|ไลน์)\s*(?:[:：]\s*|(?=@)))"
+                   r"(@?[a-z0-9][a-z0-9._-]{2,19})")
 
 
 def _phones(text: Column) -> Column:
@@ -43,16 +46,19 @@ def contact_ids(records: DataFrame) -> DataFrame:
 
 
 def extract_contact_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Phone numbers and LINE ids in post offers and listing texts."""
+    """Phone numbers and LINE ids in post offers and listing texts.
+
+    Ids are extracted before copies are dropped, so no text is shuffled.
+    """
     posts = (read_table(spark, base_dir, "observations", ["run_id", "group_id", "seq", "content"])
-             .dropDuplicates(["run_id", "group_id", "seq"])
+             .where(segment(F.col("content")) == "renter")
              .select(F.lit("post").alias("source"),
                      F.concat_ws("/", "run_id", "group_id", F.col("seq").cast("string")).alias("record_key"),
                      F.col("content").alias("text")))
     listings = (extract_listings(spark, base_dir).where(F.col("error").isNull())
                 .select(F.lit("listing").alias("source"), F.col("url").alias("record_key"),
                         F.col("content").alias("text")))
-    return contact_ids(posts.unionByName(listings))
+    return contact_ids(posts).dropDuplicates(["record_key"]).unionByName(contact_ids(listings))
 
 
 # --- near-duplicate offers ------------------------------------------------------------

@@ -35,7 +35,7 @@ def append_runs(posts: DataFrame, log_path: str) -> None:
     the job succeeds, so a stopped job leaves the previous state.
     """
     (posts.select(*P.RAW_LOG_COLUMNS)
-     .repartition("run_id")
+     .hint("rebalance", "run_id")  # large runs are written by several tasks
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id")
@@ -46,9 +46,9 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(RAW_LOG_SCHEMA).parquet(log_path).select(*P.RAW_LOG_COLUMNS)
 
 
-def append_raw_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Collect every run, append it to a new log, and read the log back."""
-    log = scratch_dir(spark, "raw-post-log")
+def append_raw_posts(spark: SparkSession, base_dir: str, log_path: str | None = None) -> DataFrame:
+    """Collect every run, append it to the log at ``log_path`` (default: a new one), and read the log back."""
+    log = log_path or scratch_dir(spark, "raw-post-log")
     append_runs(post_jobs.collect_group_posts(spark, base_dir), log)
     return read_log(spark, log)
 

@@ -27,7 +27,7 @@ from rentlens.operators import listings as L
 from rentlens.operators import posts as P
 from rentlens.plans import feeds, listings, placements
 from rentlens.plans import posts as post_jobs
-from rentlens.plans.outputs import append_runs
+from rentlens.plans.outputs import append_runs, read_log
 from rentlens.sources import pages
 from rentlens.sources.tables import read_table
 
@@ -52,7 +52,7 @@ def _post_products(spark: SparkSession, obs: DataFrame, rules, out_dir: str) ->
     collected = P.collect_posts(obs, rules)
     append_runs(collected, f"{out_dir.rstrip('/')}/raw_post_log")
     # Triage reads the collected posts back from the log, not the whole pipeline again.
-    log = spark.read.parquet(f"{out_dir.rstrip('/')}/raw_post_log")
+    log = read_log(spark, f"{out_dir.rstrip('/')}/raw_post_log")
     tri = spark.read.parquet(_write(P.triage(log, rules), out_dir, "triaged"))
     _write(tri.where(F.col("segment") == "seeker"), out_dir, "seekers")
     _write(tri.where(F.col("segment") == "renter"), out_dir, "renters")
