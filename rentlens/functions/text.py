@@ -1,11 +1,12 @@
 """Column expressions for text normalisation and literal phrase matching.
 
 All matching is plain substring or equality on normalised strings, evaluated
-by built-in expressions so it stays inside whole-stage code generation.
+by built-in expressions, with no Python and no join.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 import unicodedata
 from collections.abc import Iterable
@@ -46,19 +47,20 @@ def name_key(col: Column) -> Column:
     return F.lower(F.replace(col, F.lit(" "), F.lit("")))
 
 
-def contains_any(text: Column, terms: Iterable[str]) -> Column:
-    """True when ``text`` contains any of ``terms``; false for null text or no terms.
+def constant(value: list, schema: str) -> Column:
+    """A list as one constant of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), schema)
 
-    The terms are a size-checked literal list (see ``LexiconRules``), so the
-    test compiles to an OR of ``contains`` calls with no join and no UDF.
-    """
-    cond = None
-    for term in dict.fromkeys(terms):
-        c = text.contains(F.lit(term))
-        cond = c if cond is None else (cond | c)
-    if cond is None:
+
+def contains_any(text: Column, terms: Iterable[str]) -> Column:
+    """True when ``text`` contains any of ``terms``; false for null text or no terms."""
+    terms = list(dict.fromkeys(terms))
+    if not terms:
         return F.lit(False)
-    return F.coalesce(cond, F.lit(False))
+    known = constant(terms, "array<string>")
+    # The outer array binds the text, so that an expensive one is computed once and not for each term.
+    found = F.exists(F.array(text), lambda t: F.exists(known, lambda term: F.contains(t, term)))
+    return F.coalesce(found, F.lit(False))
 
 
 def is_blank(col: Column) -> Column:

@@ -5,10 +5,8 @@ the name once both lose U+0020 spaces and case.  Phrases match as plain
 substrings of the text with '-' turned into a space and lowercased, so a
 hyphenated phrase never matches a text.  Null never matches.
 
-``with_rule_flags`` adds one boolean column per rule test.  For a lexicon
-held as literals the tests are Column expressions; for a larger, broadcast
-lexicon they run in one ``mapInPandas`` pass with an Aho-Corasick automaton
-per kind (see ``LexiconRules``).  Label logic then reads the flag columns.
+``with_rule_flags`` adds one boolean column per rule test; label logic then
+reads the flag columns.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rentlens.functions.text import contains_any, match_text, name_key
 from rentlens.sources.lexicon import LexiconRules
@@ -38,51 +35,14 @@ class RuleTest:
     as_key: bool = False
 
 
-def _terms(rules_terms: dict, test: RuleTest) -> list[str]:
-    terms = list(rules_terms.get(test.kind, ()))
+def _flag(test: RuleTest, source: Column, rules: LexiconRules) -> Column:
+    terms = rules.of(test.kind)
     if test.as_key:
         terms = [t.replace(" ", "").lower() for t in terms]
-    return [t for t in dict.fromkeys(terms) if t]
-
-
-def _literal(test: RuleTest, rules: LexiconRules) -> Column:
-    terms = _terms(rules.terms, test)
+    terms = [t for t in dict.fromkeys(terms) if t]
     if test.contains:
-        return contains_any(test.source, terms)
-    if not terms:
-        return F.lit(False)
-    return F.coalesce(test.source.isin(terms), F.lit(False))
-
-
-def _automaton_flags(specs: list[tuple[str, str, bool, bool]], shared, passthrough: list[str]):
-    def run(batches):
-        import ahocorasick
-
-        terms = shared.value
-        matchers = []
-        for src, kind, contains, as_key in specs:
-            words = list(terms.get(kind, ()))
-            if as_key:
-                words = [w.replace(" ", "").lower() for w in words]
-            words = [w for w in dict.fromkeys(words) if w]
-            if contains and words:
-                auto = ahocorasick.Automaton()
-                for w in words:
-                    auto.add_word(w, w)
-                auto.make_automaton()
-                matchers.append(lambda s, a=auto: s is not None and next(a.iter(s), None) is not None)
-            elif contains:
-                matchers.append(lambda s: False)
-            else:
-                pool = frozenset(words)
-                matchers.append(lambda s, p=pool: s is not None and s in p)
-        for pdf in batches:
-            out = pdf[passthrough].copy()
-            for i, match in enumerate(matchers):
-                values = pdf[f"_src{i}"]
-                out[f"_flag{i}"] = [bool(match(None if v is None or v != v else v)) for v in values]
-            yield out
-    return run
+        return contains_any(source, terms)
+    return F.coalesce(source.isin(terms), F.lit(False))
 
 
 def with_rule_flags(df: DataFrame, rules: LexiconRules, tests: list[RuleTest]) -> DataFrame:
@@ -94,21 +54,12 @@ def with_rule_flags(df: DataFrame, rules: LexiconRules, tests: list[RuleTest]) -
     a long text is normalised once per row even when the label logic that
     reads the flags sits inside a conditional branch.
     """
-    if rules.literal:
-        sources: dict[str, tuple[str, Column]] = {}
-        for t in tests:
-            sources.setdefault(str(t.source), (f"_src_{len(sources)}", t.source))
-        staged = df.withColumns({name: expr for name, expr in sources.values()})
-        flags = {t.column: _literal(RuleTest(t.column, t.kind, F.col(sources[str(t.source)][0]), t.contains,
-                                             t.as_key), rules) for t in tests}
-        return staged.withColumns(flags).drop(*[name for name, _ in sources.values()])
-    staged = df.withColumns({f"_src{i}": t.source for i, t in enumerate(tests)})
-    cols = list(df.columns)
-    schema = T.StructType([f for f in df.schema.fields] +
-                          [T.StructField(f"_flag{i}", T.BooleanType()) for i in range(len(tests))])
-    specs = [(f"_src{i}", t.kind, t.contains, t.as_key) for i, t in enumerate(tests)]
-    flagged = staged.mapInPandas(_automaton_flags(specs, rules.shared, cols), schema)
-    return flagged.withColumnsRenamed({f"_flag{i}": t.column for i, t in enumerate(tests)})
+    sources: dict[str, tuple[str, Column]] = {}
+    for t in tests:
+        sources.setdefault(str(t.source), (f"_src_{len(sources)}", t.source))
+    staged = df.withColumns({name: expr for name, expr in sources.values()})
+    flags = {t.column: _flag(t, F.col(sources[str(t.source)][0]), rules) for t in tests}
+    return staged.withColumns(flags).drop(*[name for name, _ in sources.values()])
 
 
 def name_tests(prefix: str, name: Column) -> list[RuleTest]:
@@ -159,27 +110,3 @@ def agent_flag_of(prefix: str, text: Column) -> Column:
 def segment(content: Column, min_offer_length: int = 150) -> Column:
     """'seeker' for null or short posts, 'renter' (a room offer) above the limit."""
     return F.when(F.length(content) > min_offer_length, "renter").otherwise("seeker")
-
-
-# Expression forms for a lexicon held as literals.
-
-def is_agent_name(name: Column, rules: LexiconRules) -> Column:
-    exact, fragment = (_literal(t, rules) for t in name_tests("_", name))
-    return F.coalesce(exact | fragment, F.lit(False))
-
-
-def post_status(content: Column, rules: LexiconRules) -> Column:
-    t = match_text(content)
-    return (F.when(contains_any(t, rules.of("welcome")), "agent")
-            .when(contains_any(t, rules.of("owner_phrase")), "owner")
-            .when(contains_any(t, rules.of("agent_phrase")), "agent")
-            .otherwise("not sure"))
-
-
-def agent_flag(text: Column, rules: LexiconRules, kind: str) -> Column:
-    t = match_text(text)
-    return (F.when(text.isNull(), False)
-            .when(contains_any(t, rules.of("welcome_short")), True)
-            .when(contains_any(t, rules.of("owner_phrase")), False)
-            .when(contains_any(t, rules.of(kind)), True)
-            .otherwise(False))

@@ -10,6 +10,7 @@ from rentlens.plans.feeds import extract_post_media
 from rentlens.sources.tables import read_table
 
 GROUP_URL_PREFIX = "https://social.example.com/groups/"
+SALTS = 64
 
 
 def group_url(group_id) -> F.Column:
@@ -80,30 +81,22 @@ def plan_placements(spark: SparkSession, base_dir: str, footer: str = "") -> Dat
                           read_table(spark, base_dir, "target_groups"), footer)
 
 
-def plan_repost(spark: SparkSession, base_dir: str, campaign: str | None = None,
-                max_broadcast_targets: int = 100_000) -> DataFrame:
+def plan_repost(spark: SparkSession, base_dir: str, campaign: str | None = None) -> DataFrame:
     """Each stored permalink post planned for every target group of one campaign.
 
-    The campaign's target list is counted first; below the bound it is
-    broadcast to every task of the post table, so posts are never shuffled.
+    All rows meet on one campaign, so posts are dealt over ``SALTS`` join keys
+    and the narrow target list is repeated for each.  Spark turns the join into
+    a broadcast where it measures that list to be small.
     """
     targets = read_table(spark, base_dir, "target_groups", ["campaign_id", "target_no", "group_id"])
     if campaign is None:
         campaign = targets.select(F.min("campaign_id")).first()[0]
     mine = targets.where(F.col("campaign_id") == F.lit(campaign)).select(
-        "target_no", "group_id", F.lit(1).alias("_k"))
-    posts = extract_post_media(spark, base_dir).withColumn("_k", F.lit(1))
-    n_targets = mine.count()
-    if n_targets <= max_broadcast_targets:
-        joined = posts.join(F.broadcast(mine), "_k")
-    else:
-        # Spread the single join key over salts so the shuffle is even.
-        salts = 64
-        posts = posts.withColumn("_salt", (F.rand(seed=7) * salts).cast("int"))
-        mine = mine.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        joined = posts.join(mine, ["_k", "_salt"])
-    return joined.select("url", "target_no", "group_id", group_url(F.col("group_id")).alias("group_url"),
-                         "content", "images", "n_images")
+        "target_no", "group_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    posts = extract_post_media(spark, base_dir).withColumn(
+        "_salt", F.pmod(F.xxhash64("url", "content"), F.lit(SALTS)).cast("int"))
+    return posts.join(mine, "_salt").select(
+        "url", "target_no", "group_id", group_url(F.col("group_id")).alias("group_url"), "content", "images", "n_images")
 
 
 def campaign_summary(spark: SparkSession, base_dir: str, footer: str = "") -> DataFrame:

@@ -2,140 +2,61 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.functions.text import match_text, name_key
+from rentlens.functions.text import constant, match_text, name_key
 from rentlens.plans.listings import extract_listings, extract_profiles
 from rentlens.plans.posts import lexicon_rules
 from rentlens.sources.lexicon import LexiconRules
 from rentlens.sources.tables import read_table
 
-NAME_KINDS = ("agent_name", "name_fragment")
+POST_KEYS = ["run_id", "group_id", "seq"]
 TEXT_KINDS = ("owner_phrase", "agent_phrase", "welcome", "welcome_short")
 
 
-def _fires(kind: str, term: str, n_names: int, has_text: bool) -> Column | None:
-    """The rule alone, ignoring rule order, over the normalised columns; null never fires."""
-    if kind == "agent_name":
-        conds = [F.col(f"_lower{i}") == F.lit(term) for i in range(n_names)]
-    elif kind == "name_fragment":
-        key = term.replace(" ", "").lower()
-        conds = [F.col(f"_key{i}").contains(F.lit(key)) for i in range(n_names)]
-    elif has_text:
-        conds = [F.col("_text").contains(F.lit(term))]
-    else:
-        return None
-    if not conds:
-        return None
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond | c
-    return F.coalesce(cond, F.lit(False))
+def _firing(source: Column, rules: list[tuple[int, str]], exact: bool = False) -> Column:
+    """The numbers of the rules whose term equals, or occurs in, ``source``; none for null."""
+    known = constant([{"no": no, "term": term} for no, term in rules], "array<struct<no:int,term:string>>")
+    fires = (lambda s, term: s == term) if exact else F.contains
+    return F.flatten(F.transform(F.array(source), lambda s: F.transform(
+        F.filter(known, lambda r: F.coalesce(fires(s, r["term"]), F.lit(False))), lambda r: r["no"])))
 
 
-def _hit_counts(df: DataFrame, rules: list[tuple[str, str]], names: list[Column], text: Column | None,
-                kinds: tuple[str, ...]) -> DataFrame:
-    """(rule_no, hits) for every rule of ``kinds`` that fires on at least one row.
+def _hit_counts(df: DataFrame, rules: list[tuple[str, str]], names: list[Column], texts: dict[str, Column],
+                keys: list[str] | None = None) -> DataFrame:
+    """(rule_no, hits): on how many rows each rule fires by itself, whatever the other rules say.
 
-    Names and text are normalised once per row; each row then yields the
-    numbers of the rules that fire on it, and the explode and count are
-    partially aggregated, so one small row per rule and task is shuffled.
+    ``texts`` gives the text that each kind of phrase is looked for in.  Each
+    row is reduced to the numbers of its rules before rows with equal ``keys``
+    are counted as one, so no text is shuffled.
     """
-    cols = []
-    for i, n in enumerate(names):
-        cols += [F.lower(n).alias(f"_lower{i}"), name_key(n).alias(f"_key{i}")]
-    if text is not None:
-        cols.append(match_text(text).alias("_text"))
-    normalised = df.select(*cols) if cols else df
-    fired = []
-    for i, (kind, term) in enumerate(rules):
-        if kind in kinds:
-            cond = _fires(kind, term, len(names), text is not None)
-            if cond is not None:
-                fired.append(F.when(cond, F.lit(i)))
-    if not fired:
-        return df.sparkSession.createDataFrame([], "rule_no int, hits bigint")
-    return (normalised.select(F.explode(F.array(*fired)).alias("rule_no"))
-            .where(F.col("rule_no").isNotNull())
-            .groupBy("rule_no").agg(F.count(F.lit(1)).alias("hits")))
-
-
-def _fired_ids(rules: list[tuple[str, str]], kinds: tuple[str, ...], n_names: int, has_text: bool, shared):
-    """mapInPandas body for a broadcast lexicon: the numbers of the rules firing on each row."""
-    def run(batches):
-        import ahocorasick
-
-        exact, frag_auto, text_auto = {}, None, None
-        frags, texts = {}, {}
-        for i, (kind, term) in enumerate(rules):
-            if kind not in kinds:
-                continue
-            if kind == "agent_name":
-                exact.setdefault(term, []).append(i)
-            elif kind == "name_fragment":
-                frags.setdefault(term.replace(" ", "").lower(), []).append(i)
-            elif has_text:
-                texts.setdefault(term, []).append(i)
-
-        def build(words):
-            if not words:
-                return None
-            auto = ahocorasick.Automaton()
-            for w, ids in words.items():
-                auto.add_word(w, ids)
-            auto.make_automaton()
-            return auto
-
-        frag_auto, text_auto = build(frags), build(texts)
-
-        def found(auto, s):
-            if auto is None or s is None or s != s:
-                return set()
-            return {i for _, ids in auto.iter(s) for i in ids}
-
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                hit = set()
-                for j in range(n_names):
-                    low, key = row[f"_lower{j}"], row[f"_key{j}"]
-                    if low is not None and low == low:
-                        hit.update(exact.get(low, ()))
-                    hit |= found(frag_auto, key)
-                if has_text:
-                    hit |= found(text_auto, row["_text"])
-                out.append(sorted(hit))
-            yield pd.DataFrame({"ids": out})
-    return run
-
-
-def _hit_counts_shared(df: DataFrame, rules, names, text, kinds, shared) -> DataFrame:
-    cols = []
-    for i, n in enumerate(names):
-        cols += [F.lower(n).alias(f"_lower{i}"), name_key(n).alias(f"_key{i}")]
-    if text is not None:
-        cols.append(match_text(text).alias("_text"))
-    ids = df.select(*cols).mapInPandas(_fired_ids(rules, kinds, len(names), text is not None, shared),
-                                       "ids array<int>")
-    return (ids.select(F.explode("ids").alias("rule_no"))
-            .groupBy("rule_no").agg(F.count(F.lit(1)).alias("hits")))
+    def of(*kinds: str) -> list[tuple[int, str]]:
+        return [(i, term) for i, (kind, term) in enumerate(rules) if kind in kinds]
+
+    keyed = [(i, term.replace(" ", "").lower()) for i, term in of("name_fragment")]
+    fired = [_firing(F.lower(n), of("agent_name"), exact=True) for n in names]
+    fired += [_firing(name_key(n), keyed) for n in names]
+    by_text: dict[str, tuple[Column, list[str]]] = {}
+    for kind, text in texts.items():
+        by_text.setdefault(str(text), (text, []))[1].append(kind)
+    fired += [_firing(match_text(text), of(*kinds)) for text, kinds in by_text.values()]
+    rows = df.select(*(keys or []), F.array_distinct(F.concat(*fired)).alias("rule_nos"))
+    if keys:
+        rows = rows.dropDuplicates(keys)
+    return rows.select(F.explode("rule_nos").alias("rule_no")).groupBy("rule_no").agg(
+        F.count(F.lit(1)).alias("hits"))
 
 
 def term_hits(posts: DataFrame, listings: DataFrame, profiles: DataFrame, lexicon: LexiconRules) -> DataFrame:
+    """Hits of every rule; posts stored more than once, by ``POST_KEYS``, count once."""
     spark = posts.sparkSession
     rules = [(k, t) for k in sorted(lexicon.terms) for t in lexicon.of(k)]
-    if lexicon.literal:
-        count = _hit_counts
-    else:
-        def count(df, rules_, names, text, kinds):
-            return _hit_counts_shared(df, rules_, names, text, kinds, lexicon.shared)
-    long_text = F.when(F.length("content") > 150, F.col("content"))
-    post_hits = count(posts, rules, [F.col("author"), F.col("shared_author")], long_text,
-                            NAME_KINDS + TEXT_KINDS)
-    listing_hits = count(listings, rules, [F.col("owner")], F.col("content"), NAME_KINDS + TEXT_KINDS)
-    profile_hits = count(profiles, rules, [], F.col("profile_text"), ("profile_phrase",))
+    offer = F.when(F.length("content") > 150, F.col("content"))
+    post_hits = _hit_counts(posts, rules, [F.col("author"), F.col("shared_author")],
+                            dict.fromkeys(TEXT_KINDS, offer), POST_KEYS)
+    listing_hits = _hit_counts(listings, rules, [F.col("owner")], dict.fromkeys(TEXT_KINDS, F.col("content")))
+    profile_hits = _hit_counts(profiles, rules, [], {"profile_phrase": F.col("profile_text")})
     table = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rules)],
                                   "rule_no int, kind string, term string")
     return (table
@@ -149,7 +70,6 @@ def term_hits(posts: DataFrame, listings: DataFrame, profiles: DataFrame, lexico
 def lexicon_term_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per distinct rule: distinct observations and parsed listings or profiles it fires on."""
     posts = read_table(spark, base_dir, "observations",
-                       ["run_id", "group_id", "seq", "author", "shared_author", "content"]
-                       ).dropDuplicates(["run_id", "group_id", "seq"])
+                       [*POST_KEYS, "author", "shared_author", "content"])
     listings = extract_listings(spark, base_dir).where(F.col("error").isNull())
     return term_hits(posts, listings, extract_profiles(spark, base_dir), lexicon_rules(spark, base_dir))

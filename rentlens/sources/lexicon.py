@@ -52,51 +52,26 @@ def read_lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_lexicon(read_table(spark, base_dir, "lexicon_sheet"))
 
 
-class LexiconTooLarge(ValueError):
-    """The lexicon exceeds the largest size the matchers accept."""
-
-
 @dataclass(frozen=True)
 class LexiconRules:
-    """The distinct terms of each kind, ready for matching.
-
-    Up to ``max_terms`` terms and ``max_bytes`` of text the terms are held as
-    literals inside Column expressions (``literal`` is true): matching stays
-    in generated code with no join and no Python.  Above that, up to
-    ``max_broadcast_bytes``, the terms travel once per executor as a broadcast
-    variable and are matched with an Aho-Corasick automaton inside
-    ``mapInPandas``, one pass over each text whatever the number of terms.
-    Larger lexicons are refused.
+    """The distinct terms of each kind of a rule sheet that people edit, ready for matching.
+
+    The terms become constants inside Column expressions, in the same way
+    whatever their number: matching needs no join, no shuffle and no Python.
     """
 
     terms: dict[str, tuple[str, ...]] = field(default_factory=dict)
-    literal: bool = True
-    shared: object = field(default=None, compare=False, repr=False)
 
     def of(self, kind: str) -> tuple[str, ...]:
         return self.terms.get(kind, ())
 
     @staticmethod
-    def collect(lexicon: DataFrame, max_terms: int = 20_000, max_bytes: int = 4 << 20,
-                max_broadcast_bytes: int = 512 << 20) -> "LexiconRules":
-        sized = lexicon.distinct().select(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.octet_length("term")), F.lit(0)).alias("bytes"))
-        n, size = sized.first()
-        if size > max_broadcast_bytes:
-            raise LexiconTooLarge(f"{n} terms, {size} bytes")
-        # Bounded by the check above.
-        rows = lexicon.groupBy("kind").agg(F.array_sort(F.collect_set("term")).alias("terms")).collect()
-        terms = {r["kind"]: tuple(r["terms"]) for r in rows}
-        if n <= max_terms and size <= max_bytes:
-            return LexiconRules(terms)
-        shared = lexicon.sparkSession.sparkContext.broadcast(terms)
-        return LexiconRules(terms, literal=False, shared=shared)
+    def collect(lexicon: DataFrame) -> "LexiconRules":
+        terms: dict[str, list[str]] = {}
+        for kind, term in sorted(lexicon.select("kind", "term").distinct().toLocalIterator()):
+            terms.setdefault(kind, []).append(term)
+        return LexiconRules({kind: tuple(found) for kind, found in terms.items()})
 
     @staticmethod
     def of_lists(**kinds: list[str]) -> "LexiconRules":
         return LexiconRules({k: tuple(dict.fromkeys(v)) for k, v in kinds.items()})
-
-    def as_shared(self, spark) -> "LexiconRules":
-        """The same terms, matched through the broadcast automaton path."""
-        return LexiconRules(self.terms, literal=False, shared=spark.sparkContext.broadcast(self.terms))

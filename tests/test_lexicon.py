@@ -5,7 +5,7 @@ Sheet cells below are made up for the test.
 
 from __future__ import annotations
 
-from rentlens.sources.lexicon import LexiconRules, LexiconTooLarge, load_lexicon
+from rentlens.sources.lexicon import LexiconRules, load_lexicon
 
 SHEET = "agent_name string, prefix_name string, owner_pharses string, agent_pharses string, portal_profiles string"
 
@@ -25,14 +25,7 @@ def test_load_lexicon(spark):
     assert len([g for g in got if g[0] == "welcome"]) == 4
 
 
-def test_size_check(spark):
-    big = spark.createDataFrame([("agent_name", f"name {i}") for i in range(50)], "kind string, term string")
-    try:
-        LexiconRules.collect(big, max_broadcast_bytes=100)
-    except LexiconTooLarge:
-        pass
-    else:
-        raise AssertionError("expected the size check to refuse")
-    assert not LexiconRules.collect(big, max_terms=10).literal
-    small = LexiconRules.collect(big)
-    assert small.literal and len(small.of("agent_name")) == 50
+def test_rules_hold_distinct_terms(spark):
+    cells = spark.createDataFrame([("agent_name", f"name {i % 50:02}") for i in range(100)], "kind string, term string")
+    rules = LexiconRules.collect(cells)
+    assert rules.of("agent_name") == tuple(f"name {i:02}" for i in range(50)) and rules.of("welcome") == ()

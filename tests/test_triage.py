@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rentlens.operators import posts as P
-from rentlens.operators.matching import agent_flag
+from rentlens.operators.matching import agent_flag_of, agent_flag_tests, with_rule_flags
 from rentlens.sources.lexicon import LexiconRules
 
 RULES = LexiconRules.of_lists(
@@ -46,5 +46,6 @@ def test_status_rules(spark):
 def test_portal_flag_uses_short_welcome(spark):
     df = spark.createDataFrame([("Welcome agent",), ("co-agent welcome",), ("owner post building",),
                                 ("big building",), (None,)], "t string")
-    got = [r[0] for r in df.select(agent_flag(F.col("t"), RULES, "profile_phrase")).collect()]
+    flagged = with_rule_flags(df, RULES, agent_flag_tests("_p", F.col("t"), "profile_phrase"))
+    got = [r[0] for r in flagged.select(agent_flag_of("_p", F.col("t"))).collect()]
     assert got == [False, True, False, True, False]
