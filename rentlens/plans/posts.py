@@ -116,7 +116,7 @@ def resolve_post_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 def _key_problems(obs: DataFrame) -> DataFrame:
     """Per key: copies, whether the copies differ, and whether the date is impossible."""
     others = [c for c in obs.columns if c not in P.KEY]
-    row = F.struct(*others)
+    row = F.sha2(F.to_json(F.struct(*others)), 256)  # so that no text is shuffled
     rule = resolve_date_label(F.col("date_label"), F.col("observed_at"))["date_rule"]
     has_key = F.col("run_id").isNotNull() & F.col("group_id").isNotNull() & F.col("seq").isNotNull()
     keyed = (obs.where(has_key)
