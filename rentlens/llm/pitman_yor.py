@@ -1,9 +1,14 @@
 """A hierarchical Pitman-Yor language model, counted and sampled over the whole corpus.
 
-Every class of previous words has a restaurant whose customers are the words
-that follow it; a customer at a new table also visits the parent restaurant,
-which all classes share.  Below that lies a fixed distribution over the known
+Every previous word has a restaurant whose customers are the words that follow
+it; a customer at a new table also visits the parent restaurant, which all
+previous words share.  Below that lies a fixed distribution over the known
 words and one event for all unknown ones.
+
+Pairs of a word and the one before it are dealt into buckets by the word, so
+that all of the word's customers in the parent restaurant meet.  A restaurant's
+own totals are spread over many buckets: they are summed in groups of previous
+words and sent back to the buckets that asked.
 """
 
 from __future__ import annotations
@@ -15,32 +20,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.words import U64, Words, mix, pack, pieces, ragged, unpack
+from rentlens.llm.words import U64, Words, pack, pieces, unpack
 from rentlens.session import materialize
 
 BLOCK_BYTES = 16 << 20
-CONTEXTS = 64  # classes of previous words, by hash
-CONTEXT_BITS = 6
-BUCKETS = 512
+BUCKETS = 512  # of words, by the first 9 bits of their hashes
+CONTEXT_BITS = 48  # of a previous word's hash: among 100 million words, about 18 pairs are not told apart
+GROUPS = 128  # of previous words, by the first 7 of these bits
 SWEEPS, BURN_IN = 5, 2
 UNKNOWN = 0.5  # share of the lowest distribution that unknown words get
 STRENGTH = 1.0
-END = U64(0x5DEECE66D1234567)  # stands for the end of a text
+END = U64(0x5DEECE66D1234567)  # stands for the end of a text, and for what comes before its first word
+
+ROWS = "bucket int, block long, parts array<binary>"
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int32(), pa.int64(), pa.list_(pa.binary())]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "block", "parts"])
 
-SCHEMA = "block long, bucket int, ids array<{id}>, keys binary, numbers binary, more binary"
 
+def _pack_sorted(hashes: np.ndarray) -> bytes:
+    return pack(np.diff(hashes, prepend=U64(0)), "<u8")
 
-def _batch(id_type: pa.DataType, rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.int32(), pa.list_(id_type), pa.binary(), pa.binary(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                      ["block", "bucket", "ids", "keys", "numbers", "more"])
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, "<u8"), dtype=U64)
 
 
 def _split(text_col: str, id_col: str, learn_col: str):
-    """Per block: the tokens as places in its list of distinct (word, context) keys, and that list in buckets.
+    """Per block: each text's tokens as places in the block's list of distinct pairs, and that list in buckets.
 
-    A key is a 58-bit hash of the word with the context in the low bits, so a
-    word's keys are neighbours and share a bucket.
+    A bucket's part holds its words, how many pairs each has, the previous words
+    of them all, and for each pair the place of its previous word and its count
+    in the training texts.
     """
     def run(batches):
         from pyspark import TaskContext
@@ -48,38 +61,48 @@ def _split(text_col: str, id_col: str, learn_col: str):
         block = TaskContext.get().partitionId() << 32
         for batch in pieces(batches, text_col, BLOCK_BYTES):
             words = Words(batch.column(text_col))
-            docs = batch.num_rows
             size = np.diff(words.first) + 1
-            last = np.cumsum(size) - 1
             tokens = np.full(int(size.sum()), END, U64)
             inner = np.ones(len(tokens), bool)
-            inner[last] = False
+            inner[np.cumsum(size) - 1] = False
             tokens[inner] = words.hashes
-            context = np.zeros(len(tokens), U64)
-            context[1:] = mix(tokens[:-1]) % U64(CONTEXTS - 1) + U64(1)
-            context[last - size + 1] = 0  # class 0: the start of a text
-            keys, place = np.unique(tokens & ~U64(CONTEXTS - 1) | context, return_inverse=True)
+            known, token = np.unique(tokens, return_inverse=True)
+            pairs, place = np.unique(token * len(known) + np.roll(token, 1), return_inverse=True)
+            word, before = np.divmod(pairs, len(known))
             learn = np.repeat(batch.column(learn_col).to_numpy(zero_copy_only=False).astype(bool), size)
-            count = np.bincount(place[learn], minlength=len(keys))
+            count = np.bincount(place[learn], minlength=len(pairs))
+            # Only sums over a text are wanted, and sorted places take less room.
+            place = np.sort(np.repeat(np.arange(len(size)) << 32, size) | place) & 0xFFFFFFFF
             ids = batch.column(id_col)
-            rows = [(block, -1, ids.to_pylist(), None, pack(size), pack(place))]
-            bucket = (keys >> U64(55)).astype(np.int64)
-            cuts = np.searchsorted(bucket, np.arange(BUCKETS + 1))
-            rows += [(block, b, None, pack(np.diff(keys[low:high], prepend=U64(0)), "<u8"), pack(count[low:high]), None)
-                     for b, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])) if low < high]
-            yield _batch(ids.type, rows)
+            rows = [(-1, block, [pack(size), pack(np.diff(place, prepend=0))])]
+            cuts = np.searchsorted(known >> U64(55), np.arange(BUCKETS + 1, dtype=U64))
+            for b, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
+                if low < high:
+                    part = slice(*np.searchsorted(word, [low, high]))
+                    contexts, at = np.unique(before[part], return_inverse=True)
+                    rows.append((b, block, [
+                        _pack_sorted(known[low:high]), pack(np.bincount(word[part] - low)),
+                        _pack_sorted(known[contexts] >> U64(64 - CONTEXT_BITS)), pack(at), pack(count[part])]))
+            out = _batch(rows)
+            listed = pa.array([ids.to_pylist()] + [None] * (len(rows) - 1), pa.list_(ids.type))
+            yield pa.RecordBatch.from_arrays([*out.columns, listed], [*out.schema.names, "ids"])
             block += 1
     return run
 
 
 @dataclass
 class Totals:
-    """Sums over all restaurants of a level: customers and tables by context and sweep, and in the parent."""
+    """Sums over all buckets: customers and tables of a bucket's contexts, and of the parent restaurant."""
 
     customers: np.ndarray
     tables: np.ndarray  # sweeps x contexts
-    parent_customers: np.ndarray  # by sweep
-    parent_tables: np.ndarray
+    parent: Parent
+
+
+@dataclass
+class Parent:
+    customers: np.ndarray  # by sweep
+    tables: np.ndarray
     words: int
     discounts: tuple[float, float]
 
@@ -87,34 +110,38 @@ class Totals:
 class Bucket:
     """The counts of all words of one bucket, from every block."""
 
-    def __init__(self, requests: list[tuple[np.ndarray, np.ndarray]]):
-        keys = np.concatenate([k for k, _ in requests])
-        self.keys, self.place = np.unique(keys, return_inverse=True)
-        count = np.bincount(self.place, np.concatenate([c for _, c in requests]), len(self.keys)).astype(np.int64)
-        self.count = count
-        self.context = (self.keys & U64(CONTEXTS - 1)).astype(np.int64)
-        word = self.keys >> U64(CONTEXT_BITS)
-        self.word = np.cumsum(np.diff(word, prepend=word[:1]) != 0)
-        self.word_count = np.bincount(self.word, count).astype(np.int64)
+    def __init__(self, requests: list[tuple[np.ndarray, ...]]):
+        words, sizes, contexts, places, counts = zip(*requests)
+        self.sizes = sizes
+        _, self.asked = np.unique(np.concatenate(words), return_inverse=True)
+        self.contexts, context = np.unique(np.concatenate(contexts), return_inverse=True)
+        first = np.cumsum([0, *map(len, contexts)])
+        context = context[np.concatenate([p + f for p, f in zip(places, first)])]
+        pairs, self.place = np.unique(np.repeat(self.asked, np.concatenate(sizes)) * len(self.contexts) + context,
+                                      return_inverse=True)
+        self.count = np.bincount(self.place, np.concatenate(counts), len(pairs)).astype(np.int64)
+        self.word, self.context = np.divmod(pairs, len(self.contexts))
+        self.word_count = np.bincount(self.word, self.count).astype(np.int64)
+
+    def by_context(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.context, values, len(self.contexts)).astype(np.int64)
 
     def summary(self) -> np.ndarray:
-        """Customers and distinct words by context; known words and tokens; how many counts are 1 and 2."""
-        seen = self.count > 0
-        by = lambda w: np.bincount(self.context, w, CONTEXTS)
-        rest = [(self.word_count > 0).sum(), self.word_count.sum(), (self.count == 1).sum(), (self.count == 2).sum(),
-                (self.word_count == 1).sum(), (self.word_count == 2).sum()]
-        return np.concatenate([by(self.count), by(seen), rest]).astype(np.float64)
+        """Distinct pairs; known words and tokens; how many counts of pairs and of words are 1 and 2."""
+        return np.array([(self.count > 0).sum(), (self.word_count > 0).sum(), self.word_count.sum(),
+                         (self.count == 1).sum(), (self.count == 2).sum(),
+                         (self.word_count == 1).sum(), (self.word_count == 2).sum()], np.float64)
 
     def samples(self, totals: Totals, seed: int):
         """Seat all customers anew in each sweep, given the other level; yields the tables of both levels."""
         random = np.random.default_rng(seed)
-        low, high = totals.discounts
-        base = (1 - UNKNOWN) / max(totals.words, 1)
+        low, high = totals.parent.discounts
+        base = (1 - UNKNOWN) / max(totals.parent.words, 1)
         tables = (self.count > 0).astype(np.int64)
         known = (self.word_count > 0).astype(np.int64)
         for sweep in range(SWEEPS):
             customers = np.bincount(self.word, tables, len(known)).astype(np.int64)
-            weight = (STRENGTH + high * totals.parent_tables[sweep]) * base
+            weight = (STRENGTH + high * totals.parent.tables[sweep]) * base
             known = seat(customers, np.full(len(known), weight), high, random)
             parent = self.parent(customers, known, totals, sweep, base)
             weight = (STRENGTH + low * totals.tables[sweep][self.context]) * parent[self.word]
@@ -123,16 +150,18 @@ class Bucket:
 
     def parent(self, customers, tables, totals: Totals, sweep: int, base: float) -> np.ndarray:
         """Each word's probability in the parent restaurant."""
-        d = totals.discounts[1]
-        unseen = STRENGTH + d * totals.parent_tables[sweep]
+        d = totals.parent.discounts[1]
+        unseen = STRENGTH + d * totals.parent.tables[sweep]
         own = np.where(self.word_count > 0, base, UNKNOWN)
-        return (customers - d * tables + unseen * own) / (STRENGTH + totals.parent_customers[sweep])
+        return (customers - d * tables + unseen * own) / (STRENGTH + totals.parent.customers[sweep])
 
-    def tables(self, totals: Totals, seed: int) -> np.ndarray:
-        out = []
+    def tables(self, totals: Totals, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """Tables by sweep and context, and those of all contexts and of the parent by sweep."""
+        own, sums = [], []
         for _, tables, known in self.samples(totals, seed):
-            out.append(np.concatenate([np.bincount(self.context, tables, CONTEXTS), [tables.sum(), known.sum()]]))
-        return np.concatenate(out).astype(np.float64)
+            own.append(self.by_context(tables))
+            sums.append([tables.sum(), known.sum()])
+        return np.array(own), np.array(sums, np.float64)
 
     def probabilities(self, seated: Totals, totals: Totals, seed: int) -> np.ndarray:
         """Predictive probability of each key, averaged over the sweeps after the burn-in.
@@ -140,9 +169,9 @@ class Bucket:
         ``seated`` are the totals that the seating was drawn with, ``totals``
         those it led to, with which the probabilities add up to one.
         """
-        base = (1 - UNKNOWN) / max(totals.words, 1)
-        low = totals.discounts[0]
-        mean = np.zeros(len(self.keys))
+        base = (1 - UNKNOWN) / max(totals.parent.words, 1)
+        low = totals.parent.discounts[0]
+        mean = np.zeros(len(self.count))
         for sweep, tables, known in self.samples(seated, seed):
             if sweep < BURN_IN:
                 continue
@@ -175,50 +204,103 @@ def seat(customers: np.ndarray, weight: np.ndarray, discount: float, random: np.
 
 
 def _by_bucket(work):
-    """Run ``work(bucket, Bucket, rows)`` on the rows of each bucket, which follow one another."""
+    """Rows ``work(bucket, rows)`` from the rows (block, parts) of each bucket, which follow one another."""
     def run(batches):
         rows, current = [], None
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "block", "keys", "numbers"))):
-                if row[0] != current and rows:
-                    yield from finish(current, rows)
+            for bucket, block, parts in zip(*(batch.column(c).to_pylist() for c in ("bucket", "block", "parts"))):
+                if bucket != current and rows:
+                    yield _batch(work(current, rows))
                     rows = []
-                current = row[0]
-                rows.append((row[1], np.cumsum(unpack(row[2], "<u8"), dtype=U64), unpack(row[3])))
+                current = bucket
+                rows.append((block, parts))
         if rows:
-            yield from finish(current, rows)
-
-    def finish(bucket, rows):
-        yield from work(bucket, Bucket([(k, c) for _, k, c in rows]), rows)
+            yield _batch(work(current, rows))
     return run
 
 
-def _sums(requests: DataFrame, value) -> np.ndarray:
-    """The sum of ``value(bucket, Bucket)``, a short array, over all buckets."""
-    def work(number, bucket, rows):
-        yield pa.RecordBatch.from_arrays([pa.array([value(number, bucket).tolist()])], ["v"])
+def _dealt(rows: DataFrame) -> DataFrame:
+    return rows.select("bucket", "block", "parts").repartition("bucket").sortWithinPartitions("bucket", "block")
+
+
+def _read(rows: list[tuple]) -> tuple[Bucket, np.ndarray]:
+    """The bucket, and the totals of its contexts: a row for each kind."""
+    bucket = Bucket([(_unpack_sorted(p[0]), unpack(p[1]), _unpack_sorted(p[2]), unpack(p[3]), unpack(p[4]))
+                     for block, p in rows if block >= 0])
+    kinds = {}
+    for block, parts in rows:
+        if block < 0:  # in the order of the groups, which is that of the contexts
+            for i, part in enumerate(parts):
+                kinds.setdefault((block < -GROUPS, i), []).append(unpack(part, "<i8"))
+    return bucket, np.array([np.concatenate(kinds[k]) for k in sorted(kinds, key=lambda k: (not k[0], k[1]))])
+
+
+def _shares(number: int, bucket: Bucket, values: np.ndarray, sums: np.ndarray) -> list[tuple]:
+    """What a bucket adds to the totals: of its contexts by group, and in row -1 of everything."""
+    cuts = np.searchsorted(bucket.contexts >> U64(CONTEXT_BITS - 7), np.arange(GROUPS + 1, dtype=U64))
+    return [(-1, number, [sums.astype("<f8").tobytes()])] + [
+        (g, number, [_pack_sorted(bucket.contexts[low:high]), *(pack(v[low:high], "<i8") for v in values)])
+        for g, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])) if low < high]
 
-    parts = requests.mapInArrow(_by_bucket(work), "v array<double>").select(F.posexplode("v"))
-    return np.array([r[0] for r in parts.groupBy("pos").agg(F.sum("col").alias("s")).orderBy("pos").select("s").collect()])
 
+def _count(number: int, rows: list[tuple]) -> list[tuple]:
+    bucket, _ = _read(rows)
+    return _shares(number, bucket, np.array([bucket.by_context(bucket.count), bucket.by_context(bucket.count > 0)]),
+                   bucket.summary())
 
-def _answers(id_type: pa.DataType, seated: Totals, totals: Totals):
-    """For each block's keys: the word's count in the training texts and the log10 probability."""
-    def work(number, bucket, rows):
-        log = np.log10(bucket.probabilities(seated, totals, number))[bucket.place]
-        count = bucket.word_count[bucket.word][bucket.place]
-        at = 0
-        for block, keys, _ in rows:
-            part = slice(at, at + len(keys))
-            yield _batch(id_type, [(block, number, None, None, pack(count[part]), pack(log[part], "<f4"))])
-            at += len(keys)
-    return _by_bucket(work)
+
+def _first(totals: np.ndarray, parent: Parent) -> Totals:
+    return Totals(totals[0], np.tile(totals[1], (SWEEPS, 1)), parent)
+
+
+def _seat(parent: Parent):
+    def work(number, rows):
+        bucket, totals = _read(rows)
+        return _shares(number, bucket, *bucket.tables(_first(totals, parent), number))
+    return work
+
+
+def _answers(parent: Parent, final: Parent):
+    """For each block: its words' counts in the training texts, their numbers of pairs, and the pairs' log10 probability."""
+    def work(number, rows):
+        bucket, totals = _read(rows)
+        chance = bucket.probabilities(_first(totals, parent), Totals(totals[0], totals[2:], final), number)
+        log, count = np.log10(chance)[bucket.place], bucket.word_count[bucket.asked]
+        out, word, pair = [], 0, 0
+        for (block, _), size in zip((r for r in rows if r[0] >= 0), bucket.sizes):
+            pairs = int(size.sum())
+            out.append((number, block, [pack(count[word:word + len(size)]), pack(size), pack(log[pair:pair + pairs], "<f4")]))
+            word, pair = word + len(size), pair + pairs
+        return out
+    return work
+
+
+def _context_totals(shares: DataFrame, before: int) -> DataFrame:
+    """The sums over all buckets for the contexts of each, as rows that come before those of its blocks."""
+    def work(group, rows):
+        hashes = [_unpack_sorted(parts[0]) for _, parts in rows]
+        distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
+        ends = np.cumsum([len(h) for h in hashes])[:-1]
+        sums = []
+        for i in range(1, len(rows[0][1])):
+            values = np.concatenate([unpack(parts[i], "<i8") for _, parts in rows])
+            sums.append(np.split(np.bincount(place, values, len(distinct)).astype(np.int64)[place], ends))
+        return [(bucket, group - before, [pack(s, "<i8") for s in own]) for (bucket, _), own in zip(rows, zip(*sums))]
+
+    return materialize(_dealt(shares.filter("bucket >= 0")).mapInArrow(_by_bucket(work), ROWS))
+
+
+def _sums(shares: DataFrame, size: int) -> np.ndarray:
+    """The sum of the few numbers that each bucket gives."""
+    rows = shares.filter("bucket < 0").select(F.col("parts")[0]).collect()
+    return np.sum([np.zeros(size), *(np.frombuffer(r[0], "<f8") for r in rows)], axis=0)
 
 
 def _assemble(id_col: str, tokens: int, words: int):
     def build(docs, counts, logs):
         ids, size, place = docs
         count, log = np.concatenate(counts), np.concatenate(logs).astype(np.float64)
+        place = np.cumsum(place, dtype=np.int64)
         first = np.cumsum(size) - size
         base = np.log10((count + 1) / (tokens + words + 1))
         total = lambda v: np.add.reduceat(v[place], first)
@@ -231,14 +313,14 @@ def _assemble(id_col: str, tokens: int, words: int):
         docs, counts, logs = None, [], []
         for batch in batches:
             for i in range(batch.num_rows):
-                numbers, more = batch["numbers"][i].as_py(), batch["more"][i].as_py()
+                parts = batch["parts"][i].as_py()
                 if batch["bucket"][i].as_py() < 0:
                     if docs:
                         yield build(docs, counts, logs)
-                    docs, counts, logs = (batch["ids"][i].values, unpack(numbers), unpack(more)), [], []
+                    docs, counts, logs = (batch["ids"][i].values, unpack(parts[0]), unpack(parts[1])), [], []
                 else:
-                    counts.append(unpack(numbers))
-                    logs.append(unpack(more, "<f4"))
+                    counts.append(np.repeat(unpack(parts[0]), unpack(parts[1])))
+                    logs.append(unpack(parts[2], "<f4"))
         if docs:
             yield build(docs, counts, logs)
     return run
@@ -248,44 +330,36 @@ def score_texts(docs: DataFrame, learn_col: str, text_col: str = "text", id_col:
     """Log probability of every text under a model of those with ``learn_col``.
 
     Tokens are words in lower case (A-Z), then one end.  Documents are handled
-    in blocks of about 16 MB.  Each block's distinct words in context are
-    shuffled by word; counting, seating and scoring run over those, and only the
-    sums over all words, a few hundred numbers, pass through the driver.
+    in blocks of about 16 MB.  Each block's distinct pairs of words are shuffled
+    by the second word; counting, seating and scoring run over those, with the
+    totals of each previous word from a shuffle of their own.  Only the sums over
+    all words, a few numbers for each bucket, pass through the driver.
 
     Returns per input row the id, ``n_tokens``, ``n_known`` (tokens that occur in
     the training texts), ``train_tokens``, ``base_score`` (add-one unigram
     model) and ``score``.  A null or empty text is its end alone; a null in
     ``learn_col`` counts as false.
     """
-    field = docs.schema[id_col].dataType
-    schema = SCHEMA.format(id=field.simpleString())
+    kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias(text_col),
                        F.coalesce(F.col(learn_col), F.lit(False)).alias(learn_col))
-    blocks = materialize(rows.mapInArrow(_split(text_col, id_col, learn_col), schema))
-    requests = materialize(blocks.filter("bucket >= 0").select("block", "bucket", "keys", "numbers")
-                           .repartition("bucket").sortWithinPartitions("bucket", "block"))
-    return _scored(blocks, requests, id_col, field, schema)
+    blocks = materialize(rows.mapInArrow(_split(text_col, id_col, learn_col), f"{ROWS}, ids array<{kind}>"))
+    requests = blocks.filter("bucket >= 0").select("bucket", "block", "parts")
 
+    counted = materialize(_dealt(requests).mapInArrow(_by_bucket(_count), ROWS))
+    pairs, words, tokens, one, two, word_one, word_two = _sums(counted, 7)
+    share = lambda a, b: float(np.clip(a / max(a + 2 * b, 1), 0.1, 0.95))
+    parent = Parent(np.full(SWEEPS, pairs), np.full(SWEEPS, words), int(words), (share(one, two), share(word_one, word_two)))
+    requests = requests.unionByName(_context_totals(counted, 2 * GROUPS))
 
-def _scored(blocks: DataFrame, requests: DataFrame, id_col: str, field, schema: str) -> DataFrame:
-    from pyspark.sql.pandas.types import to_arrow_type
+    seated = materialize(_dealt(requests).mapInArrow(_by_bucket(_seat(parent)), ROWS))
+    sums = _sums(seated, 2 * SWEEPS).reshape(SWEEPS, 2)
+    final = Parent(sums[:, 0], sums[:, 1], parent.words, parent.discounts)
+    requests = requests.unionByName(_context_totals(seated, GROUPS))
 
-    requests = requests.sortWithinPartitions("bucket", "block")
-    counts = _sums(requests, lambda number, bucket: bucket.summary())
-    if not len(counts):
-        counts = np.zeros(2 * CONTEXTS + 6)
-    words, tokens, one, two, word_one, word_two = counts[2 * CONTEXTS:]
-    share = lambda a, b: float(np.clip(a / max(a + 2 * b, 1), 0.1, 0.95))
-    first = Totals(counts[:CONTEXTS], np.tile(counts[CONTEXTS:2 * CONTEXTS], (SWEEPS, 1)),
-                   np.full(SWEEPS, counts[CONTEXTS:2 * CONTEXTS].sum()), np.full(SWEEPS, words), int(words),
-                   (share(one, two), share(word_one, word_two)))
-    sums = _sums(requests, lambda number, bucket: bucket.tables(first, number))
-    sums = sums.reshape(SWEEPS, CONTEXTS + 2) if len(sums) else np.zeros((SWEEPS, CONTEXTS + 2))
-    final = Totals(first.customers, sums[:, :CONTEXTS], sums[:, CONTEXTS], sums[:, CONTEXTS + 1], int(words),
-                   first.discounts)
-    answers = requests.mapInArrow(_answers(to_arrow_type(field), first, final), schema)
-    parts = (blocks.filter("bucket < 0").unionByName(answers).select("block", "bucket", "ids", "numbers", "more")
+    answers = _dealt(requests).mapInArrow(_by_bucket(_answers(parent, final)), ROWS)
+    parts = (blocks.filter("bucket < 0").unionByName(answers, allowMissingColumns=True)
              .repartition("block").sortWithinPartitions("block", "bucket"))
     return parts.mapInArrow(
         _assemble(id_col, int(tokens), int(words)),
-        f"{id_col} {field.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        f"{id_col} {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

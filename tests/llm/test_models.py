@@ -76,19 +76,30 @@ def test_language_model_counts(docs, texts):
         assert -math.inf < r["score"] < 0
 
 
+def test_every_previous_word_has_its_own_context(spark):
+    # Made-up texts: 300 first words, each always followed by the same second word.
+    pairs = [(n, f"first{n % 300} second{n % 300}", n < 6000) for n in range(6300)]
+    rows = spark.createDataFrame(pairs, "doc_id long, text string, learn boolean")
+    held_out = [r["score"] for r in pitman_yor.score_texts(rows, "learn").collect() if r["doc_id"] >= 6000]
+    assert len(held_out) == 300
+    assert min(held_out) > -math.log10(300) - 0.2  # the second word and the end are nearly certain
+
+
 def test_predictive_probabilities_add_up():
     rng = np.random.default_rng(0)
-    words, n = 50, pitman_yor.CONTEXTS
-    known = (np.arange(1, words + 1, dtype=np.uint64) << np.uint64(40))
-    keys = (known[:, None] | np.arange(n, dtype=np.uint64)).ravel()  # every word in every context
-    keys = np.append(keys, (np.uint64(99) << np.uint64(40)) | np.arange(n, dtype=np.uint64))  # and one never seen
-    count = np.append(rng.poisson(1, words * n), np.zeros(n, np.int64))
-    bucket = pitman_yor.Bucket([(keys, count)])
-    s = bucket.summary()
-    start = pitman_yor.Totals(s[:n], np.tile(s[n:2 * n], (pitman_yor.SWEEPS, 1)), np.full(pitman_yor.SWEEPS, s[n:2 * n].sum()),
-                              np.full(pitman_yor.SWEEPS, words), words, (0.6, 0.4))
-    sums = bucket.tables(start, 1).reshape(pitman_yor.SWEEPS, n + 2)
-    end = pitman_yor.Totals(start.customers, sums[:, :n], sums[:, n], sums[:, n + 1], words, start.discounts)
+    words, n = 51, 64  # every word in every context; the last word was never seen
+    count = rng.poisson(1, (words, n))
+    count[-1] = 0
+    hashes = np.arange(1, words + 1, dtype=np.uint64) << np.uint64(40)
+    bucket = pitman_yor.Bucket([(hashes, np.full(words, n), np.arange(n, dtype=np.uint64), np.tile(np.arange(n), words),
+                                 count.ravel())])
+    pairs, known = bucket.summary()[:2]
+    sweeps = pitman_yor.SWEEPS
+    parent = pitman_yor.Parent(np.full(sweeps, pairs), np.full(sweeps, known), int(known), (0.6, 0.4))
+    customers = bucket.by_context(bucket.count)
+    start = pitman_yor.Totals(customers, np.tile(bucket.by_context(bucket.count > 0), (sweeps, 1)), parent)
+    tables, sums = bucket.tables(start, 1)
+    end = pitman_yor.Totals(customers, tables, pitman_yor.Parent(sums[:, 0], sums[:, 1], int(known), parent.discounts))
     total = np.bincount(bucket.context, bucket.probabilities(start, end, 1))
     assert np.allclose(total, 1, atol=1e-9)
 
