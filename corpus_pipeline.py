@@ -16,35 +16,56 @@ from rentlens.session import materialize
 from rentlens.sources.tables import read_table
 
 
+ROW = "__row"
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """The documents as a written table with a number for each row, since a ``doc_id`` can be null or repeated."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def keep_one(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of each group, that with the smallest ``doc_id``; ``groups`` has each row's number and ``group``."""
+    members = materialize(groups.join(docs.select(ROW, "doc_id"), ROW))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
+    best = materialize(members.groupBy("group").agg(first[ROW].alias("best"), F.count(F.lit(1)).alias("n"))
+                       .filter("n > 1").select("group", "best"))
+    rejected = materialize(members.join(best, "group").filter(F.col(ROW) != F.col("best")).select(ROW))
+    return bloom.without(docs, rejected, ROW).drop(ROW)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from the labelled ones, does not reject."""
+    docs = number_rows(docs)
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels", ["doc_id", "toxic"]))
-    rejected = materialize(toxicity.score(docs, model).filter("score >= 0.5").select("doc_id"))
-    return bloom.without(docs, rejected, "doc_id")
+    rejected = materialize(toxicity.score(docs, model, id_col=ROW).filter("score >= 0.5").select(ROW))
+    return bloom.without(docs, rejected, ROW).drop(ROW)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each exact text."""
-    rejected = materialize(exact_dedup.exact_duplicates(docs).filter("not kept").select("doc_id"))
-    return bloom.without(docs, rejected, "doc_id")
+    docs = number_rows(docs)
+    found = exact_dedup.exact_duplicates(docs, id_col=ROW).filter("group_size > 1")
+    return keep_one(docs, found.select(ROW, F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates (five-word shingles, similarity 0.8 or more)."""
-    rejected = materialize(near_dedup.near_duplicates(docs).filter("not kept").select("doc_id"))
-    return bloom.without(docs, rejected, "doc_id")
+    docs = number_rows(docs)
+    found = near_dedup.near_duplicates(docs, id_col=ROW)
+    return keep_one(docs, found.select(ROW, F.col("component_id").alias("group")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with ``[secret]`` in place of credentials."""
-    found = materialize(secret_scan.find_secrets(docs).filter(F.size("spans") > 0).select("doc_id", "spans")
-                        .dropDuplicates(["doc_id"]))
-    clean = bloom.without(docs, found, "doc_id")
-    masked = bloom.matching(docs, found, "doc_id").join(found, "doc_id").withColumn(
+    columns, docs = docs.columns, number_rows(docs)
+    found = materialize(secret_scan.find_secrets(docs, id_col=ROW).filter(F.size("spans") > 0).select(ROW, "spans"))
+    clean = bloom.without(docs, found, ROW)
+    masked = bloom.matching(docs, found, ROW).join(found, ROW).withColumn(
         "text", secret_scan.redact(F.col("text"), F.col("spans")))
-    if "n_chars" in docs.columns:
+    if "n_chars" in columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.unionByName(masked.select(*docs.columns))
+    return clean.select(*columns).unionByName(masked.select(*columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
