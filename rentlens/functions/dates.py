@@ -39,13 +39,14 @@ def _calendar_date(year: Column, month: Column, day: Column) -> Column:
     return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def resolve_date_label(label: Column, as_of: Column) -> Column:
+def resolve_date_label(label: Column, as_of: Column, spaced_days: bool = False) -> Column:
     """Struct(post_date, date_rule) for a post's age label read at ``as_of``.
 
     Rules, first match anywhere in the label wins: ``empty`` (null or ''),
     ``full`` (day month yyyy), ``yearless`` (day month), ``days`` (N วัน)
     and ``fallback``.  A full or yearless label whose word is not a Thai month
-    gives ``as_of``'s date; '3 วัน' is yearless and so gives ``as_of``'s date.
+    gives ``as_of``'s date; '3 วัน' is yearless and so gives ``as_of``'s date,
+    unless ``spaced_days`` is set: then it is ``days``, like '3วัน'.
     A day that does not exist gives a null date and rule ``invalid``.
     """
     today = F.to_date(as_of)
@@ -67,6 +68,8 @@ def resolve_date_label(label: Column, as_of: Column) -> Column:
     is_full = label.rlike(FULL_PATTERN)
     is_yearless = label.rlike(YEARLESS_PATTERN)
     is_days = label.rlike(DAYS_PATTERN)
+    if spaced_days:
+        is_yearless = is_yearless & ~(is_days & yl_month.isNull())
 
     post_date = (F.when(is_empty, today)
                  .when(is_full, F.when(full_month.isNull(), today).otherwise(full_date))

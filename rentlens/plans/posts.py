@@ -104,11 +104,14 @@ def review_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- dates and validation -----------------------------------------------------
 
-def resolve_post_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Calendar date of every distinct observation's age label, with the rule used."""
+def resolve_post_dates(spark: SparkSession, base_dir: str, spaced_days: bool = False) -> DataFrame:
+    """Calendar date of every distinct observation's age label, with the rule used.
+
+    With ``spaced_days``, '3 วัน' is three days back, like '3วัน'.
+    """
     obs = distinct_keys(read_table(spark, base_dir, "observations",
                                    ["run_id", "group_id", "seq", "observed_at", "date_label"]))
-    d = resolve_date_label(F.col("date_label"), F.col("observed_at"))
+    d = resolve_date_label(F.col("date_label"), F.col("observed_at"), spaced_days)
     return obs.select("run_id", "group_id", "seq", "date_label",
                       d["post_date"].alias("post_date"), d["date_rule"].alias("date_rule"))
 
