@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import byte_bpe, chat, exact_dedup, near_dedup, packing, pitman_yor, quality, repeated_text, secret_scan, toxicity
+from rentlens.llm import byte_bpe, chat, exact_dedup, near_dedup, packing, personal_data, phrases, \
+    pitman_yor, prefix_trie, quality, repeated_text, secret_scan, toxicity
 from rentlens.sources.tables import read_table
 
 
@@ -110,3 +111,22 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def remove_repeated(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document is left without passages of 50 bytes that stand in an earlier one."""
     return repeated_text.remove_repeated(_documents(spark, base_dir))
+
+
+def mine_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, base_dir, "documents", ["text", "lang"]))
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """What conversations have in common from their first turn on, and what storing that once would save."""
+    return prefix_trie.conversation_trie(turns, conversations)
+
+
+def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Addresses, card and phone numbers in each document, and what stands where these usually do."""
+    rows = personal_data.find_personal_data(_documents(spark, base_dir))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == personal_data.KINDS.index(kind))).cast("long")
+    return rows.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")],
+                       _sha256(personal_data.spans_text(F.col("base"))).alias("base_sha256"),
+                       personal_data.spans_text(F.col("spans")).alias("spans"))
