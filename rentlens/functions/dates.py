@@ -46,7 +46,8 @@ def resolve_date_label(label: Column, as_of: Column, spaced_days: bool = False)
     ``full`` (day month yyyy), ``yearless`` (day month), ``days`` (N วัน)
     and ``fallback``.  A full or yearless label whose word is not a Thai month
     gives ``as_of``'s date; '3 วัน' is yearless and so gives ``as_of``'s date,
-    unless ``spaced_days`` is set: then it is ``days``, like '3วัน'.
+    unless ``spaced_days`` is set: then it is ``days``, like '3วัน'.  Only the
+    word after the first number counts: '2 ชั่วโมง 3 วัน' is today either way.
     A day that does not exist gives a null date and rule ``invalid``.
     """
     today = F.to_date(as_of)
@@ -56,20 +57,21 @@ def resolve_date_label(label: Column, as_of: Column, spaced_days: bool = False)
     full_date = _calendar_date(full_year, full_month, full_day)
 
     yl_day = _number(F.regexp_extract(label, YEARLESS_PATTERN, 1))
-    yl_month = _month_number(F.regexp_extract(label, YEARLESS_PATTERN, 2))
+    yl_word = F.regexp_extract(label, YEARLESS_PATTERN, 2)
+    yl_month = _month_number(yl_word)
     yl_date = _calendar_date(F.year(today), yl_month, yl_day)
 
     n_days = _number(F.regexp_extract(label, DAYS_PATTERN, 1))
+    spaced = label.rlike(YEARLESS_PATTERN) & yl_word.startswith("วัน") if spaced_days else F.lit(False)
+    n_days = F.when(spaced, yl_day).otherwise(n_days)
     # A shift that would leave the calendar (before year 1) cannot be dated.
     days_ok = n_days.isNotNull() & (n_days <= F.datediff(today, F.lit("0001-01-01").cast("date")))
     days_date = F.when(days_ok, F.date_sub(today, F.when(days_ok, n_days).otherwise(F.lit(0))))
 
     is_empty = label.isNull() | (label == "")
     is_full = label.rlike(FULL_PATTERN)
-    is_yearless = label.rlike(YEARLESS_PATTERN)
+    is_yearless = label.rlike(YEARLESS_PATTERN) & ~spaced
     is_days = label.rlike(DAYS_PATTERN)
-    if spaced_days:
-        is_yearless = is_yearless & ~(is_days & yl_month.isNull())
 
     post_date = (F.when(is_empty, today)
                  .when(is_full, F.when(full_month.isNull(), today).otherwise(full_date))

@@ -27,9 +27,9 @@ OBSERVATION_COLUMNS = ["run_id", "group_id", "seq", "observed_at", "date_label",
                        "shared_author", "content", "post_link", "post_id", "review_label"]
 
 
-def with_post_dates(obs: DataFrame, as_of: str = "observed_at") -> DataFrame:
+def with_post_dates(obs: DataFrame, as_of: str = "observed_at", spaced_days: bool = False) -> DataFrame:
     """Add ``post_date`` and ``date_rule`` from the Thai age label, read at ``as_of``."""
-    resolved = resolve_date_label(F.col("date_label"), F.col(as_of))
+    resolved = resolve_date_label(F.col("date_label"), F.col(as_of), spaced_days)
     return obs.withColumn("_d", resolved).select(
         "*", F.col("_d.post_date").alias("post_date"), F.col("_d.date_rule").alias("date_rule")
     ).drop("_d")
@@ -89,16 +89,24 @@ def cap_per_feed(df: DataFrame, n: int = 100) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def screened_observations(obs: DataFrame, rules: LexiconRules, days_limit: int = 5) -> DataFrame:
+def screened_observations(obs: DataFrame, rules: LexiconRules, days_limit: int = 5,
+                          spaced_days: bool = False) -> DataFrame:
     """Observations with post dates and staleness, agent-written rows removed."""
     cols = [c for c in OBSERVATION_COLUMNS if c in obs.columns]
-    df = with_post_dates(obs.select(*cols))
+    df = with_post_dates(obs.select(*cols), spaced_days=spaced_days)
     df = exclude_agent_posts(df, rules)
     return flag_stale(df, days_limit)
 
 
+def accept_posts(df: DataFrame, tolerance: int = 5, max_posts: int = 100) -> DataFrame:
+    """Of screened rows with ``is_stale``, those that the collector keeps; see ``collect_posts``."""
+    cuts = stale_cuts(df, tolerance)
+    linked = df.where(F.col("post_link").isNotNull() & (F.col("post_link") != ""))
+    return apply_cuts(cap_per_feed(first_per_link(linked), max_posts), cuts)
+
+
 def collect_posts(obs: DataFrame, rules: LexiconRules, *, days_limit: int = 5, tolerance: int = 5,
-                  max_posts: int = 100) -> DataFrame:
+                  max_posts: int = 100, spaced_days: bool = False) -> DataFrame:
     """Replay the collector over every feed: the accepted posts with dates and staleness.
 
     The collector's order is: drop agents, stop at the ``tolerance``-th stale
@@ -109,11 +117,8 @@ def collect_posts(obs: DataFrame, rules: LexiconRules, *, days_limit: int = 5, t
     ``max_posts`` rows per feed.  Linkless and repeated-link rows still count
     toward the cut, as the collector counts them.
     """
-    df = screened_observations(obs, rules, days_limit)
-    cuts = stale_cuts(df, tolerance)
-    linked = df.where(F.col("post_link").isNotNull() & (F.col("post_link") != ""))
-    kept = cap_per_feed(first_per_link(linked), max_posts)
-    return apply_cuts(kept, cuts).withColumn("date", report_date(F.col("post_date")))
+    kept = accept_posts(screened_observations(obs, rules, days_limit, spaced_days), tolerance, max_posts)
+    return kept.withColumn("date", report_date(F.col("post_date")))
 
 
 COLLECTED_COLUMNS = ["run_id", "group_id", "seq", "post_date", "date", "author", "shared_author",

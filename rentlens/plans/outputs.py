@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +13,7 @@ from rentlens.operators import posts as P
 from rentlens.plans import listings as listing_jobs
 from rentlens.plans import posts as post_jobs
 from rentlens.session import materialize, scratch_dir
+from rentlens.sources.tables import read_table
 
 RAW_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -26,30 +30,55 @@ RAW_LOG_SCHEMA = T.StructType([
 
 # --- raw post log ---------------------------------------------------------------------
 
-def append_runs(posts: DataFrame, log_path: str) -> None:
-    """Write accepted posts into the log, one partition per run.
+RUN_LIST_SCHEMA = "version long, run_id string, batch string"
+
+
+def _run_list(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every run ever logged, with the batch of files that holds its posts; a new log has none."""
+    try:
+        return spark.read.schema(RUN_LIST_SCHEMA).parquet(f"{log_path.rstrip('/')}/runs")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RUN_LIST_SCHEMA)
+
 
-    Dynamic partition overwrite replaces exactly the runs present in
-    ``posts``: a rerun or a resumed run replaces its rows instead of adding a
-    second copy, and other runs are untouched.  Files are committed only when
-    the job succeeds, so a stopped job leaves the previous state.
+def append_runs(posts: DataFrame, log_path: str, runs: DataFrame | None = None) -> None:
+    """Log the accepted posts of ``runs`` (a table with ``run_id``; by default, the runs that occur in ``posts``).
+
+    Posts are written as a new batch of files first.  One small file then names
+    the runs that this batch holds, and readers see it at once or not at all: a
+    rerun takes the place of the run's earlier posts, also when it accepts none,
+    and a job that stops before leaves the log as it was.  No file is changed.
     """
+    spark, log, batch = posts.sparkSession, log_path.rstrip("/"), uuid.uuid4().hex
+    written = f"{log}/posts/batch={batch}"
     (posts.select(*P.RAW_LOG_COLUMNS)
      .hint("rebalance", "run_id")  # large runs are written by several tasks
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id")
-     .parquet(log_path))
+     .write.partitionBy("run_id").parquet(written))
+    if runs is None:
+        runs = read_batches(spark, log).where(F.col("batch") == batch)
+    last = _run_list(spark, log).agg(F.max("version")).first()[0] or 0
+    (runs.select("run_id").distinct()
+     .select(F.lit(last + 1).cast("long").alias("version"), "run_id", F.lit(batch).alias("batch"))
+     .coalesce(1).write.mode("append").parquet(f"{log}/runs"))
+
+
+def read_batches(spark: SparkSession, log_path: str) -> DataFrame:
+    schema = T.StructType([*RAW_LOG_SCHEMA.fields, T.StructField("batch", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{log_path.rstrip('/')}/posts")
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.schema(RAW_LOG_SCHEMA).parquet(log_path).select(*P.RAW_LOG_COLUMNS)
+    """The posts of every run, as it was last logged."""
+    current = _run_list(spark, log_path).groupBy("run_id").agg(F.max_by("batch", F.struct("version", "batch")).alias("batch"))
+    return read_batches(spark, log_path).join(current, ["run_id", "batch"], "left_semi").select(*P.RAW_LOG_COLUMNS)
 
 
 def append_raw_posts(spark: SparkSession, base_dir: str, log_path: str | None = None) -> DataFrame:
     """Collect every run, append it to the log at ``log_path`` (default: a new one), and read the log back."""
     log = log_path or scratch_dir(spark, "raw-post-log")
-    append_runs(post_jobs.collect_group_posts(spark, base_dir), log)
+    append_runs(post_jobs.collect_group_posts(spark, base_dir), log, read_table(spark, base_dir, "observations", ["run_id"]))
     return read_log(spark, log)
 
 

@@ -40,7 +40,8 @@ def _write(df: DataFrame, out_dir: str, name: str) -> str:
 
 
 def _sizes(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
-    parts = [spark.read.parquet(f"{out_dir.rstrip('/')}/{n}").select(
+    read = lambda path: read_log(spark, path) if path.endswith("/raw_post_log") else spark.read.parquet(path)
+    parts = [read(f"{out_dir.rstrip('/')}/{n}").select(
         F.lit(n).alias("output"), F.count(F.lit(1)).alias("n_rows")) for n in names]
     result = parts[0]
     for p in parts[1:]:
@@ -50,7 +51,7 @@ def _sizes(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
 
 def _post_products(spark: SparkSession, obs: DataFrame, rules, out_dir: str) -> list[str]:
     collected = P.collect_posts(obs, rules)
-    append_runs(collected, f"{out_dir.rstrip('/')}/raw_post_log")
+    append_runs(collected, f"{out_dir.rstrip('/')}/raw_post_log", obs.select("run_id"))
     # Triage reads the collected posts back from the log, not the whole pipeline again.
     log = read_log(spark, f"{out_dir.rstrip('/')}/raw_post_log")
     tri = spark.read.parquet(_write(P.triage(log, rules), out_dir, "triaged"))

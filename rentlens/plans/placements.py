@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.functions.dates import clock_text, whole_seconds
+from rentlens.operators.ranking import with_position
 from rentlens.plans.feeds import extract_post_media
 from rentlens.sources.tables import read_table
 
@@ -49,14 +50,13 @@ def room_image_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def pair_rooms_messages(rooms: DataFrame, messages: DataFrame, footer: str = "") -> DataFrame:
     """The i-th room of a campaign (code-point order) gets its i-th message plus the footer.
 
-    Rooms without a message get null; spare messages are ignored.  Positions
-    are numbered per campaign, so each campaign is ranked independently.
+    Rooms without a message get null; spare messages are ignored.  Positions are
+    found on narrow rows, by many tasks where a campaign is large.
     """
-    by_room = Window.partitionBy("campaign_id").orderBy("room")
-    by_text = Window.partitionBy("campaign_id").orderBy("message")
-    rooms = rooms.withColumn("room_pos", (F.row_number().over(by_room) - 1).cast("int"))
-    texts = messages.select("campaign_id", "message",
-                            (F.row_number().over(by_text) - 1).cast("int").alias("room_pos"))
+    place = lambda rows, order: with_position(rows, ["campaign_id"], [order], "room_pos").withColumn(
+        "room_pos", F.col("room_pos").cast("int"))
+    rooms = rooms.join(place(rooms.select("campaign_id", "room"), "room"), ["campaign_id", "room"])
+    texts = place(messages.select("campaign_id", "message"), "message")
     paired = rooms.join(texts, ["campaign_id", "room_pos"], "left")
     return paired.withColumn("message", F.when(F.col("message").isNotNull(),
                                                F.concat(F.col("message"), F.lit(footer))))
@@ -81,6 +81,22 @@ def plan_placements(spark: SparkSession, base_dir: str, footer: str = "") -> Dat
                           read_table(spark, base_dir, "target_groups"), footer)
 
 
+def resume_placements(spark: SparkSession, base_dir: str, footer: str = "") -> DataFrame:
+    """Planned ads that no attempt has posted yet, with their attempts and whether one may be online unnoticed.
+
+    Attempts are counted per campaign, room and group before they meet the plan.
+    """
+    address = lambda url: F.regexp_replace(url, r"/\z", "").alias("_url")
+    tried = (read_table(spark, base_dir, "post_attempts", ["campaign_id", "room", "group_url", "success"])
+             .groupBy("campaign_id", "room", address(F.col("group_url")))
+             .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("success")).alias("_posted"),
+                  (F.count_if(F.col("success").isNull()) > 0).alias("uncertain")))
+    plan = plan_placements(spark, base_dir, footer).select("*", address(F.col("group_url")))
+    return (plan.join(tried, ["campaign_id", "room", "_url"], "left").where(F.coalesce("_posted", F.lit(0)) == 0)
+            .select(*PLAN_COLUMNS, F.coalesce("attempts", F.lit(0)).alias("attempts"),
+                    F.coalesce("uncertain", F.lit(False)).alias("uncertain")))
+
+
 def plan_repost(spark: SparkSession, base_dir: str, campaign: str | None = None) -> DataFrame:
     """Each stored permalink post planned for every target group of one campaign.
 

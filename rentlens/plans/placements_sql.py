@@ -33,6 +33,12 @@ plan AS (
 
 PLAN_PLACEMENTS = "WITH " + PLAN_CTE + " SELECT * FROM plan"
 
+RESUME_PLACEMENTS = "WITH " + PLAN_CTE + r"""
+SELECT p.*, count(a.seq) AS attempts, coalesce(bool_or(a.seq IS NOT NULL AND a.success IS NULL), false) AS uncertain
+FROM plan p LEFT JOIN post_attempts a ON a.campaign_id = p.campaign_id AND a.room = p.room
+     AND regexp_replace(a.group_url, '/$', '') = regexp_replace(p.group_url, '/$', '')
+GROUP BY ALL HAVING NOT coalesce(bool_or(a.success), false)"""
+
 CAMPAIGN_SUMMARY = "WITH " + PLAN_CTE + r""",
 ids AS (SELECT campaign_id FROM room_files UNION SELECT campaign_id FROM ad_messages
         UNION SELECT campaign_id FROM target_groups UNION SELECT campaign_id FROM post_attempts),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from rentlens.plans import arrivals, arrivals_sql
 from rentlens.plans import lexicon as lexicon_jobs
 from rentlens.plans import placements as placement_jobs
 from rentlens.plans import placements_sql
@@ -27,6 +28,8 @@ CASES = {
     "reposted_links": (post_jobs.reposted_links, posts_sql.REPOSTED_LINKS),
     "room_image_check": (placement_jobs.room_image_check, placements_sql.ROOM_IMAGE_CHECK),
     "plan_placements": (placement_jobs.plan_placements, placements_sql.PLAN_PLACEMENTS),
+    "resume_placements": (placement_jobs.resume_placements, placements_sql.RESUME_PLACEMENTS),
+    "collect_lateness": (arrivals.collect_lateness, arrivals_sql.COLLECT_LATENESS),
     "campaign_summary": (placement_jobs.campaign_summary, placements_sql.CAMPAIGN_SUMMARY),
     "latest_outcomes": (placement_jobs.latest_outcomes, placements_sql.LATEST_OUTCOMES),
     "group_post_success": (placement_jobs.group_post_success, placements_sql.GROUP_POST_SUCCESS),

@@ -45,13 +45,14 @@ def test_label_rules(spark, label, expected, rule):
 
 
 def test_spaced_days(spark):
-    labels = ["3 วัน", "๓ วัน", "3วัน", "30 ธันวาคม", "2 ชั่วโมง", "5 มกราคม 2023", None]
+    labels = ["3 วัน", "๓ วัน", "3วัน", "30 ธันวาคม", "2 ชั่วโมง", "5 มกราคม 2023", None,
+              "2 ชั่วโมง 3 วัน"]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(labels)], "i int, label string").select(
         "i", resolve_date_label(F.col("label"), F.lit(AS_OF).cast("timestamp_ntz"), spaced_days=True).alias("r"))
     assert [tuple(r["r"]) for r in df.orderBy("i").collect()] == [
         (dt.date(2024, 1, 30), "days")] * 3 + [
         (dt.date(2024, 12, 30), "yearless"), (dt.date(2024, 2, 2), "yearless"), (dt.date(2023, 1, 5), "full"),
-        (dt.date(2024, 2, 2), "empty")]
+        (dt.date(2024, 2, 2), "empty"), (dt.date(2024, 2, 2), "yearless")]
 
 
 def test_durations(spark):

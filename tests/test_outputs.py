@@ -34,6 +34,20 @@ def test_raw_log_rerun_replaces_run(spark):
     assert got == sorted(TRICKY + [("r2", "g", 1, None, "a", None, "c", "l", None)])
 
 
+def test_rerun_without_posts_clears_its_run(spark):
+    """A rerun that accepts nothing leaves nothing, and posts that were written but never listed do not count."""
+    log = tempfile.mkdtemp(prefix="log-") + "/log"
+    df = spark.createDataFrame(TRICKY, RAW_LOG_SCHEMA)
+    other = spark.createDataFrame([("r2", "g", 1, None, "a", None, "c", "l", None)], RAW_LOG_SCHEMA)
+    append_runs(df.unionByName(other), log)
+    df.write.partitionBy("run_id").parquet(f"{log}/posts/batch=stopped")
+    assert read_log(spark, log).count() == 4
+    append_runs(df.limit(0), log, df.select("run_id"))
+    assert [r.run_id for r in read_log(spark, log).collect()] == ["r2"]
+    append_runs(df, log)
+    assert read_log(spark, log).count() == 4
+
+
 def test_empty_report_keeps_schema(spark):
     out = tempfile.mkdtemp(prefix="reports-")
     empty = spark.createDataFrame([], RAW_LOG_SCHEMA)
