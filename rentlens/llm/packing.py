@@ -9,6 +9,7 @@ sequence length, so only the very last sequence has room left.
 from __future__ import annotations
 
 import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,22 +43,22 @@ def word_encoder(tokenizer_json: str):
     letter = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*shown}))}
     marks = string.punctuation.replace("'", "")
 
-    known: dict[str, list[int]] = {}  # the same words come with other marks behind them
+    known: dict[str, tuple] = {}  # tuples of numbers cost the garbage collector nothing; the same words come with other marks behind them
 
-    def part(text: str) -> list[int]:
+    def part(text: str) -> tuple:
         ids = known.get(text)
         if ids is None:
-            shown = text if text.isascii() else "".join(letter[b] for b in text.encode())
+            shown = text if text.isascii() else text.encode().decode("latin-1").translate(letter)
             if len(known) > KNOWN_WORDS:
                 known.clear()
-            ids = known[text] = [t.id for t in model.tokenize(shown)]
+            ids = known[text] = tuple([t.id for t in model.tokenize(shown)])
         return ids
 
-    def encode(word: str) -> list[int]:
+    def encode(word: str) -> tuple:
         body = word.rstrip(marks)
-        if body.isalpha() and max(body) < "İ":
+        if body.isalpha() and (body.isascii() or max(body) < "İ"):
             return part(body.lower()) + part(word[len(body):]) if len(body) < len(word) else part(body.lower())
-        return tokenizer.encode(word, add_special_tokens=False).ids
+        return tuple(tokenizer.encode(word, add_special_tokens=False).ids)
 
     return encode
 
@@ -67,7 +68,7 @@ def _tokenise(tokenizer_json: str, text_col: str, id_col: str):
         from pyspark import TaskContext
 
         encode = word_encoder(tokenizer_json)
-        known: dict[int, list[int]] = {}
+        known: dict[int, tuple] = {}
         axes = np.random.default_rng(0).normal(size=(FEATURES, DIMENSIONS))
         row = TaskContext.get().partitionId() << 32
         for batch in pieces(batches, text_col, 4 << 20):
@@ -75,16 +76,20 @@ def _tokenise(tokenizer_json: str, text_col: str, id_col: str):
             count = np.diff(words.first)
             docs = len(count)
             hashes, place, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-            found = []
-            for h, i in zip(hashes.tolist(), place.tolist()):
-                ids = known.get(h)
-                if ids is None:
-                    ids = known[h] = encode(words.text(i))
-                found.append(ids)
+            found = list(map(known.get, hashes.tolist()))
+            new = [i for i, ids in enumerate(found) if ids is None]
+            # All new words are decoded at once: each with the byte behind it, which is replaced.
+            at = place[new]
+            size = words.ends[at] - words.starts[at] + 1
+            letters = np.append(words.data, np.uint8(10))[ragged(words.starts[at], size)]
+            letters[np.cumsum(size) - 1] = 10
+            for i, text in zip(new, letters.tobytes().decode().split("\n")):
+                found[i] = encode(text)
+            known.update(zip(hashes[new].tolist(), map(found.__getitem__, new)))
             if len(known) > KNOWN_WORDS:
                 known = {}
             size = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.int32, int(size.sum()))
+            flat = np.fromiter(chain.from_iterable(found), np.int32, int(size.sum()))
             tokens = flat[ragged((np.cumsum(size) - size)[word], size[word])]
             ends = np.concatenate([[0], np.cumsum(size[word])])[words.first]
             owner = np.repeat(np.arange(docs), count)
