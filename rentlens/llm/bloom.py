@@ -45,7 +45,7 @@ def mark(rows: DataFrame, column: str, bloom: DataFrame, flag: str = "maybe", sl
 def matching(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is in ``ids``; rows that cannot match are dropped before the shuffle."""
     wanted = ids.select(F.col(column).alias("__wanted"))
-    near = mark(rows, column, build(ids, column)).filter("maybe").drop("maybe")
+    near = mark(rows, column, build(ids, column), "__maybe").filter("__maybe").drop("__maybe")
     return near.join(wanted, near[column] == F.col("__wanted"), "left_semi")
 
 

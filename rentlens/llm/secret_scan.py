@@ -28,8 +28,9 @@ WEAK = {
 KINDS = [*STRONG, *WEAK]
 ROLE = {"assign": "secret", "hex": "secret", "random": "secret",
         "access": "identifier", "account": "identifier", "endpoint": "endpoint"}
-# A weak part counts next to one of these.
-COMPLEMENTS = {"random": ["identifier", "endpoint"], "account": ["secret"], "endpoint": ["secret"]}
+# A weak part counts next to one of these.  A secret inside an address may be no more than the name of a page or
+# a revision, so it says nothing about addresses, and addresses nothing about it.
+COMPLEMENTS = {"random": ["identifier", "endpoint"], "account": ["secret", "inner secret"], "endpoint": ["secret"]}
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -61,13 +62,15 @@ def _linked(parts: DataFrame, scope: int) -> DataFrame:
     no pairs are formed.
     """
     bins = lambda low, high: F.explode(F.sequence(F.expr(f"({low}) div {scope}"), F.expr(f"({high}) div {scope}")))
-    role = F.create_map(*[F.lit(x) for k in KINDS for x in (KINDS.index(k), ROLE[k])])
-    near = (parts.select("doc", role[F.col("kind")].alias("role"), "start", "end", bins("start", "end").alias("bin"))
+    role = F.create_map(*[F.lit(x) for k in KINDS for x in (KINDS.index(k), ROLE[k])])[F.col("kind")]
+    role = F.when(F.col("inner") & (role == "secret"), "inner secret").otherwise(role)
+    near = (parts.select("doc", role.alias("role"), "start", "end", bins("start", "end").alias("bin"))
             .groupBy("doc", "role", "bin").agg(F.min("start").alias("first"), F.max("end").alias("last")))
     wanted = F.create_map(*[x for k, roles in COMPLEMENTS.items()
                             for x in (F.lit(KINDS.index(k)), F.array(*map(F.lit, roles)))])
     weak = (parts.filter(F.col("kind") >= len(STRONG))
             .withColumn("role", F.explode(wanted[F.col("kind")]))
+            .filter(~(F.col("inner") & (F.col("role") == "endpoint")))
             .withColumn("bin", bins(f"greatest(start - {scope}, 0)", f"end + {scope}")))
     hit = (F.col("first") <= F.col("end") + scope) & (F.col("last") >= F.col("start") - scope)
     return weak.join(near, ["doc", "role", "bin"]).filter(hit).select("doc", "start", "kind", "end").distinct()
@@ -87,8 +90,13 @@ def find_secrets(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
     found = materialize(rows.select(
         id_col, F.sort_array(F.concat(*[_spans(text, k) for k in STRONG])).alias("strong"),
         F.concat(*[_spans(text, k) for k in WEAK]).alias("__weak")))
-    parts = found.filter(F.size("__weak") > 0).select(
-        F.col(id_col).alias("doc"), F.explode(F.concat("strong", "__weak")).alias("s")).select("doc", "s.*")
+    endpoint = KINDS.index("endpoint")
+    inner = lambda s: F.exists("__urls", lambda e: (s["kind"] != endpoint) & (s["start"] < e["end"]) & (s["end"] > e["start"]))
+    parts = found.filter(F.size("__weak") > 0).withColumn(
+        "__urls", F.filter("__weak", lambda s: s["kind"] == endpoint)).select(
+        F.col(id_col).alias("doc"), F.explode(F.transform(F.concat("strong", "__weak"), lambda s: F.struct(
+            s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), inner(s).alias("inner"))))
+        .alias("s")).select("doc", "s.*")
     linked = materialize(_linked(parts, scope).groupBy("doc").agg(
         F.collect_list(F.struct("start", "kind", "end")).cast(SPAN).alias("__linked")))
     joined = found.join(linked, F.col(id_col) == F.col("doc"), "left")

@@ -40,6 +40,24 @@ def test_secrets_are_masked_in_their_own_row(spark):
          (None, "[secret]"), (None, "harmless")], key=str)
 
 
+def test_harmless_links_stay_and_columns_may_have_any_name(spark):
+    """Page names and revisions in links are no secrets by themselves; the links and keys are made up for the test."""
+    video = "see https://videos.example.com/watch/AbCdEf0123456789XyZaa for more"
+    commit = "fixed in https://code.example.com/c/" + "0123456789abcdef" * 2 + " today"
+    key = "key AbCdEf0123456789XyZaa at https://api.example.com/v1"
+    docs = spark.createDataFrame([(1, video, 1, "s", 2), (2, commit, 1, "s", 2), (3, key, 1, "s", 2)],
+                                 "doc_id long, text string, maybe int, spans string, n int")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        assert sorted(stage(spark, docs, "").collect()) == sorted(docs.collect())
+    got = {r.doc_id: r.text for r in corpus_pipeline.mask_secrets(spark, docs, "").collect()}
+    assert got == {1: video, 2: "fixed in https://code.example.com/c/[secret] today", 3: "key [secret] at [secret]"}
+
+
+def test_no_documents(spark):
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mask_secrets):
+        assert run(spark, stage, []) == []
+
+
 def test_toxic_rows_go_whatever_their_id(spark, tmp_path):
     # Made-up insults among neutral words.
     rows = [(i, made_up_text(i) + " zorkface blurgh" * (i % 2)) for i in range(200)]
