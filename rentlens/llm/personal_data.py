@@ -56,16 +56,23 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(8, 15)
 
 
+def _words(text: Column) -> Column:
+    """Lower-case words with the marks on them; a text is split at single characters, which needs no regular expression."""
+    return F.filter(F.split(F.lower(F.translate(text, "\t\n\x0b\f\r", " " * 5)), " "), lambda w: w != "")
+
+
 def _context(gap: Column) -> Column:
-    """The last two words of what stands before a match, in lower case."""
-    words = F.filter(F.split(F.lower(F.right(gap, F.lit(60))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return let(words, lambda w: F.when(F.size(w) > 1, F.array_join(F.slice(w, -2, 2), " ")).otherwise(""))
+    """The last two words of what stands before a match."""
+    return let(_words(F.right(gap, F.lit(200))),
+               lambda w: F.when(F.size(w) > 1, F.array_join(F.slice(w, -2, 2), " ")).otherwise(""))
 
 
-def _matches(text: Column, kind: int, pattern: str, valid: Callable[[Column], Column], group: int = 0) -> Column:
+def _matches(text: Column, kind: int, hint: str, pattern: str, valid: Callable[[Column], Column],
+             group: int = 0) -> Column:
     """Leftmost matches that do not overlap, in code points, without those that are not ``valid``.
 
-    Gaps and matches alternate, so their lengths add up to positions.
+    Gaps and matches alternate, so their lengths add up to positions.  Texts
+    without any character of ``hint`` cannot match and are not searched.
     """
     none = F.array().cast(FOUND)
     parts = F.arrays_zip(F.split(text, pattern).alias("gap"),
@@ -90,17 +97,15 @@ def _matches(text: Column, kind: int, pattern: str, valid: Callable[[Column], Co
     last = lambda found: F.floor((F.size(found) - 1) / STEP).cast("int")
     blocks = let(parts, lambda p: F.transform(F.sequence(F.lit(0), last(p)), lambda b: F.slice(p, b * STEP + 1, STEP)))
     begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(blocks, begin, block, lambda a: a["found"])).otherwise(none)
+    return F.when(text.rlike(hint) & text.rlike(pattern), F.aggregate(blocks, begin, block, lambda a: a["found"])).otherwise(none)
 
 
 def _followers(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     """For each context, how many different ordinary words follow it anywhere."""
-    known = "|".join([EMAIL, PHONE, IP, NUMBER])
-    words = F.filter(F.split(F.lower(F.regexp_replace("__text", known, " 0 ")), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    spots = texts.select(words.alias("w")).where(F.size("w") > 2).select(F.explode(F.expr(
+    spots = texts.select(_words(F.col("__text")).alias("w")).where(F.size("w") > 2).select(F.explode(F.expr(
         "transform(sequence(1, size(w) - 2), i -> struct(concat(w[i - 1], ' ', w[i]) as context, w[i + 1] as word))"))
-        .alias("s")).select("s.*").where(~F.col("word").rlike("[0-9]"))
-    return (spots.join(contexts, "context").distinct()
+        .alias("s")).select("s.*")
+    return (spots.join(contexts, "context").where(~F.col("word").rlike("[0-9@]")).distinct()
             .groupBy("context").agg(F.count(F.lit(1)).alias("others")))
 
 
@@ -148,11 +153,11 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "d
     text = F.col("__text")
     # What has a known form is matched first, so that no part of it is taken for a number.
     loose = f"(?:{EMAIL}|{PHONE}|{IP})|({NUMBER})"
-    base = F.concat(*[_matches(text, KINDS.index(kind), pattern, valid) for kind, pattern, valid in (
-        ("email", EMAIL, lambda v: F.lit(True)), ("ip", IP, _is_ip), ("card", CARD, _is_card),
-        ("phone", PHONE, _is_phone))])
+    base = F.concat(*[_matches(text, KINDS.index(kind), hint, pattern, valid) for kind, hint, pattern, valid in (
+        ("email", "@", EMAIL, lambda v: F.lit(True)), ("ip", "[0-9]", IP, _is_ip),
+        ("card", "[0-9]", CARD, _is_card), ("phone", r"\+", PHONE, _is_phone))])
     found = materialize(texts.select("__id", F.monotonically_increasing_id().alias("__row"), base.alias("__base"),
-                                     _matches(text, LEARNED, loose, lambda v: ~_is_card(v), 1).alias("__loose")))
+                                     _matches(text, LEARNED, "[0-9]", loose, lambda v: ~_is_card(v), 1).alias("__loose")))
     place = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     rows = found.select("__id", "__row", F.array_sort(F.transform("__base", place)).alias("base"))
 
