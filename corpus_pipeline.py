@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,23 @@ ROW = "__row"
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
-    """The documents as a written table with a number for each row, since a ``doc_id`` can be null or repeated."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    """The documents with a number for each row, since a ``doc_id`` can be null or repeated.
+
+    The number is made of the row's file and its place there, so it is the same
+    whenever the row is read, and texts need not be written again.  Documents
+    that do not come from Parquet files are written first.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = materialize(docs)
+    file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    files = materialize(docs.groupBy(file.alias("file")).agg(F.max(place).alias("last")))
+    bits = int(files.agg(F.max("last")).first()[0] or 0).bit_length()
+    seed, number = 0, lambda file, seed: F.shiftleft(F.xxhash64(file, F.lit(seed)), bits)
+    while len(set(files.agg(F.count("file"), F.count_distinct(number(F.col("file"), seed))).first())) > 1:
+        seed += 1  # two files shared a number
+    return docs.withColumn(ROW, number(file, seed).bitwiseOR(place))
 
 
 def keep_one(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -59,10 +75,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with ``[secret]`` in place of credentials."""
     columns, docs = docs.columns, number_rows(docs)
-    found = materialize(secret_scan.find_secrets(docs, id_col=ROW).filter(F.size("spans") > 0).select(ROW, "spans"))
+    found = materialize(secret_scan.find_secrets(docs, id_col=ROW).filter(F.size("spans") > 0)
+                        .select(ROW, F.col("spans").alias("__spans")))
     clean = bloom.without(docs, found, ROW)
     masked = bloom.matching(docs, found, ROW).join(found, ROW).withColumn(
-        "text", secret_scan.redact(F.col("text"), F.col("spans")))
+        "text", secret_scan.redact(F.col("text"), F.col("__spans")))
     if "n_chars" in columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(*columns).unionByName(masked.select(*columns))
