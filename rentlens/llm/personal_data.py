@@ -58,7 +58,9 @@ def _is_phone(value: Column) -> Column:
 
 def _words(text: Column) -> Column:
     """Lower-case words with the marks on them; a text is split at single characters, which needs no regular expression."""
-    return F.filter(F.split(F.lower(F.translate(text, "\t\n\x0b\f\r", " " * 5)), " "), lambda w: w != "")
+    for blank in "\t\n\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(F.lower(text), " "), "")
 
 
 def _context(gap: Column) -> Column:
@@ -102,9 +104,11 @@ def _matches(text: Column, kind: int, hint: str, pattern: str, valid: Callable[[
 
 def _followers(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     """For each context, how many different ordinary words follow it anywhere."""
-    spots = texts.select(_words(F.col("__text")).alias("w")).where(F.size("w") > 2).select(F.explode(F.expr(
-        "transform(sequence(1, size(w) - 2), i -> struct(concat(w[i - 1], ' ', w[i]) as context, w[i + 1] as word))"))
-        .alias("s")).select("s.*")
+    words = texts.select(_words(F.col("__text")).alias("w")).where(F.size("w") > 2)
+    # The words next to themselves, moved on by one and by two.
+    spots = words.select(F.inline(F.arrays_zip(F.col("w").alias("first"), F.expr("slice(w, 2, size(w))").alias("second"),
+                                               F.expr("slice(w, 3, size(w))").alias("word"))))
+    spots = spots.where(F.col("word").isNotNull()).select(F.concat_ws(" ", "first", "second").alias("context"), "word")
     return (spots.join(contexts, "context").where(~F.col("word").rlike("[0-9@]")).distinct()
             .groupBy("context").agg(F.count(F.lit(1)).alias("others")))
 
