@@ -119,7 +119,8 @@ def resolve_post_dates(spark: SparkSession, base_dir: str, spaced_days: bool = F
 def _key_problems(obs: DataFrame) -> DataFrame:
     """Per key: copies, whether the copies differ, and whether the date is impossible."""
     others = [c for c in obs.columns if c not in P.KEY]
-    row = F.sha2(F.to_json(F.struct(*others)), 256)  # so that no text is shuffled
+    # A digest, so that no text is shuffled; of strings, since JSON cuts times to milliseconds.
+    row = F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in others])), 256)
     rule = resolve_date_label(F.col("date_label"), F.col("observed_at"))["date_rule"]
     has_key = F.col("run_id").isNotNull() & F.col("group_id").isNotNull() & F.col("seq").isNotNull()
     keyed = (obs.where(has_key)

@@ -175,3 +175,18 @@ def test_split_observations_keeps_every_row_once(spark):
     problems = jobs.validate_observations(spark, base)
     bad_keys = problems.where(F.col("reason").isin("conflict", "invalid_date")).select(*P.KEY)
     assert clean.join(bad_keys, P.KEY, "left_semi").count() == 0
+
+
+def test_copies_that_differ_in_microseconds_conflict(spark):
+    """Made-up copies of one observation: equal ones are repeated, and the least difference is a conflict."""
+    from rentlens.plans.posts import split_observations
+
+    rows = [("r", "g", 1, "2024-05-01 10:00:00.000001", None), ("r", "g", 1, "2024-05-01 10:00:00.000002", None),
+            ("r", "g", 2, "2024-05-01 10:00:00", ""), ("r", "g", 2, "2024-05-01 10:00:00", None),
+            ("r", "g", 3, "2024-05-01 10:00:00", "x"), ("r", "g", 3, "2024-05-01 10:00:00", "x")]
+    df = spark.createDataFrame(rows, "run_id string, group_id string, seq long, t string, content string").selectExpr(
+        "run_id", "group_id", "seq", "cast(t as timestamp_ntz) observed_at", "'Just now' date_label", "content")
+    clean, quarantined = split_observations(df)
+    assert [r.seq for r in clean.collect()] == [3]
+    assert sorted((r.seq, r.reason) for r in quarantined.collect()) == [
+        (1, "conflict"), (1, "conflict"), (2, "conflict"), (2, "conflict"), (3, "repeated")]
