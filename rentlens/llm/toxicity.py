@@ -15,15 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.words import U64, Words, pieces, ragged
+from rentlens.llm.words import U64, Words, pack, pieces, ragged, unpack
+from rentlens.session import materialize
 
 WINDOW, STRIDE = 64, 48
 UNITS = 8
 BATCH = 512  # windows that run through the network together
 BITS = 16  # size of each table of word and letter features
 PER_CLASS = 1000  # training texts of each label
-LONGEST = 10_000  # characters of a training text
+KEPT = 32  # windows of a training text that the network learns from: those with most evidence
 FOLDS = 4
+PIECE = 1 << 20  # bytes of text handled at once
+TASKS = 16  # that read the training texts
 NOT_LETTERS = [b for b in range(128) if not chr(b).isalnum()]
 INPUTS = 4  # the word, its first 4 and first 5 bytes, its strongest group of 4 bytes
 
@@ -212,73 +215,143 @@ class Model:
         return _sigmoid(_summary(logits, doc, len(texts)) @ self.combine)
 
 
-def fit(texts: list[str], labels: list[int], toxic_share: float = 0.1, steps: int = 400, seed: int = 0) -> Model:
-    """Train on labelled texts.  ``toxic_share`` is the share of toxic texts among all, which the sample need not have."""
-    random = np.random.default_rng(seed)
-    label = np.array(labels, np.int64)
-    if len(set(labels)) < 2:  # nothing to tell apart: score everything by what was seen
-        share = float(np.clip(label.mean() if len(label) else toxic_share, 0.01, 0.99))
-        return Model(np.zeros((INPUTS, 1 << BITS), np.float32), new_network(random),
-                     np.array([np.log(share / (1 - share)), 0, 0, 0]))
-    words = Words(pa.array(texts, pa.string()), NOT_LETTERS)
-    features = _features(words)
-    fold = random.permutation(len(label)) % FOLDS
-    counts = _evidence(words, features, label, fold)
-    # A text's own words must not have shaped the numbers that it is trained on.
+def _read(batch: pa.RecordBatch, tables: np.ndarray) -> tuple[Words, np.ndarray]:
+    """A batch's words and their network inputs, from the tables that its texts had no part in."""
+    words = Words(batch.column("text"), NOT_LETTERS)
     rows = np.zeros((len(words.starts), INPUTS), np.float32)
-    of_word = np.repeat(fold, np.diff(words.first))
-    for k in range(FOLDS):
-        rows[of_word == k] = inputs(words, features, _tables(counts.sum(axis=0) - counts[k]))[of_word == k]
+    if len(rows):
+        features = _features(words)
+        of_word = np.repeat(batch.column("fold").to_numpy(), np.diff(words.first))
+        for k in np.unique(of_word):
+            rows[of_word == k] = inputs(words, features, tables[k])[of_word == k]
+    return words, rows
+
+
+def _count(batches):
+    """One row for each task: the evidence in all of its texts."""
+    counts = np.zeros((FOLDS, 2, INPUTS, 1 << BITS))
+    for batch in pieces(batches, "text", PIECE):
+        words = Words(batch.column("text"), NOT_LETTERS)
+        if len(words.starts):
+            counts += _evidence(words, _features(words), batch.column("label").to_numpy(), batch.column("fold").to_numpy())
+    yield pa.RecordBatch.from_arrays([pa.array([pack(counts.ravel())], pa.binary())], ["counts"])
+
+
+def _choose(tables: np.ndarray):
+    """For each text the inputs of its ``KEPT`` windows with most evidence, the strongest first, out of all its windows."""
+    def run(batches):
+        for batch in pieces(batches, "text", PIECE):
+            words, rows = _read(batch, tables)
+            begin, size, doc = windows(words.first)
+            total = np.concatenate([[0], np.cumsum(np.maximum(rows, 0).sum(axis=1), dtype=float)])
+            order = np.lexsort((total[begin] - total[begin + size], doc))
+            first = np.searchsorted(doc, np.arange(batch.num_rows + 1))
+            chosen = [order[a:min(b, a + KEPT)] for a, b in zip(first, first[1:])]
+            cuts = [_cut(rows, begin[c], size[c])[0] for c in chosen]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("label"), pa.array([pack(size[c]) for c in chosen], pa.binary()),
+                 pa.array([pack(x.ravel(), "<f4") for x in cuts], pa.binary())], ["id", "label", "sizes", "inputs"])
+    return run
+
+
+def _summarise(network: dict[str, np.ndarray], tables: np.ndarray):
+    """What the network finds in all windows of each text."""
+    def run(batches):
+        for batch in pieces(batches, "text", PIECE):
+            words, rows = _read(batch, tables)
+            logits, _, _, doc = _logits(network, rows, words.first)
+            found = _summary(logits, doc, batch.num_rows).tolist()
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(found)],
+                                             ["id", "label", "found"])
+    return run
+
+
+def _learn(x: np.ndarray, size: np.ndarray, doc: np.ndarray, label: np.ndarray, steps: int,
+           random: np.random.Generator) -> dict[str, np.ndarray]:
+    """Train a network on windows (time x window x input), those of a text one after another."""
     net = new_network(random)
+    mask = np.arange(WINDOW)[:, None] < np.maximum(size, 1)
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.items()}
+    heads = np.searchsorted(doc, np.arange(len(label)))
+    worst = heads  # an untrained network cannot tell which window looks worst, the evidence can
     for step in range(steps):
-        if step % 50 == 0:  # train on the window of each text that looks worst
-            logits, begin, size, doc = _logits(net, rows, words.first)
-            if step == 0:  # an untrained network cannot tell, the inputs can
-                total = np.concatenate([[0], np.cumsum(np.maximum(rows, 0).sum(axis=1))])
-                logits = total[begin + np.maximum(size, 0)] - total[begin]
-            worst = np.lexsort((-logits, doc))[np.searchsorted(doc, np.arange(len(label)))]
+        if step and step % 50 == 0:
+            logits = np.concatenate([forward(net, x[:, i:i + BATCH], mask[:, i:i + BATCH])
+                                     for i in range(0, len(size), BATCH)])
+            worst = np.lexsort((-logits, doc))[heads]
         part = random.integers(0, len(label), 256)
-        x, mask = _cut(rows, begin[worst[part]], size[worst[part]])
-        grad = gradients(net, x, mask, lambda z: (_sigmoid(z) - label[part]) / len(part))
+        at = worst[part]
+        grad = gradients(net, x[:, at], mask[:, at], lambda z: (_sigmoid(z) - label[part]) / len(part))
         for k, g in grad.items():
             m, v = moment[k]
             m += 0.1 * (g - m)
             v += 0.001 * (g * g - v)
             rate = 0.01 / (1 - 0.9 ** (step + 1))
             net[k] -= (rate * m / (np.sqrt(v / (1 - 0.999 ** (step + 1))) + 1e-8)).astype(np.float32)
-    logits, _, _, doc = _logits(net, rows, words.first)
-    summary = _summary(logits, doc, len(label))
+    return net
+
+
+def _combine(summary: np.ndarray, label: np.ndarray, toxic_share: float) -> np.ndarray:
+    """Weights of a text's summary: a logistic regression by Newton steps, with a slight pull to 0."""
     weight = np.where(label == 1, toxic_share / label.mean(), (1 - toxic_share) / (1 - label.mean()))
     combine = np.array([0, 0.5, 0, 0], float)
-    for _ in range(30):  # Newton steps of a logistic regression with a slight pull to 0
+    for _ in range(30):
         p = _sigmoid(summary @ combine)
         slope = summary.T @ (weight * (p - label)) + 0.1 * combine
         bend = (summary * (weight * p * (1 - p))[:, None]).T @ summary + 0.1 * np.eye(4)
         combine -= np.clip(np.linalg.solve(bend, slope), -2, 2)
-    return Model(_tables(counts.sum(axis=0)), net, combine)
+    return combine
 
 
-def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id",
-          label_col: str = "toxic") -> Model:
-    """Train on at most ``PER_CLASS`` labelled texts of each class, of up to ``LONGEST`` characters.
-
-    The sample is chosen by a hash of the id.  Rows of ``labels`` with a null
-    label, and texts without a label, are not used.
-    """
-    known = labels.select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("__label")).filter(
-        "__label in (0, 1)")
-    share = known.agg(F.avg("__label")).first()[0] or 0.0
+def _labelled(docs: DataFrame, labels: DataFrame, text_col: str, id_col: str, label_col: str) -> tuple[DataFrame, float]:
+    """At most ``PER_CLASS`` whole texts of each label, stored, and the share of toxic ones among all labels."""
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter(
+        "label in (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
+    share = known.agg(F.avg("label")).first()[0] or 0.0
     some = None
     for value in (0, 1):
-        part = known.filter(F.col("__label") == value).orderBy(F.xxhash64("__id"), "__id").limit(PER_CLASS)
+        part = known.filter(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(PER_CLASS)
         some = part if some is None else some.union(part)
-    # At most 2 * PER_CLASS short rows on each side of this join.
-    rows = (docs.select(F.col(id_col), F.col(text_col).cast("string").alias("__text"))
-            .join(F.broadcast(some), F.col(id_col) == F.col("__id"))
-            .filter(F.length("__text") <= LONGEST).select("__id", "__text", "__label").collect())
-    rows.sort(key=lambda r: r["__id"])
-    return fit([r["__text"] for r in rows], [r["__label"] for r in rows], min(max(share, 0.01), 0.99))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    # At most 2 * PER_CLASS short rows on the broadcast side; repeated ids are merged before the shuffle.
+    chosen = texts.join(F.broadcast(some), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
+    return materialize(chosen.select(F.xxhash64("id").alias("id"), "label", "text",
+                                     F.pmod(F.xxhash64("id", F.lit(1)), F.lit(FOLDS)).cast("int").alias("fold"))
+                       .repartition(TASKS, "id")), min(max(share, 0.01), 0.99)
+
+
+def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id",
+          label_col: str = "toxic", steps: int = 400, seed: int = 0) -> Model:
+    """Train on at most ``PER_CLASS`` labelled texts of each class, whatever their length.
+
+    The sample is chosen by a hash of the id.  Tasks read its texts whole; the
+    driver, where the network learns, gets at most ``KEPT`` windows of each, and
+    how all windows of a text add up to its score is learnt from all of them.
+    Rows of ``labels`` with a null or unknown label, and texts without a label, are
+    not used.  An id with both labels counts as toxic; of several texts under
+    one id the last in order is used.
+    """
+    texts, toxic_share = _labelled(docs, labels, text_col, id_col, label_col)
+    random = np.random.default_rng(seed)
+    seen = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
+    if len(seen) < 2:  # nothing to tell apart: score everything by what was seen
+        share = float(np.clip(next(iter(seen), toxic_share), 0.01, 0.99))
+        return Model(np.zeros((INPUTS, 1 << BITS), np.float32), new_network(random),
+                     np.array([np.log(share / (1 - share)), 0, 0, 0]))
+    parts = texts.mapInArrow(_count, "counts binary").collect()
+    counts = sum(unpack(r["counts"]).astype(float) for r in parts).reshape(FOLDS, 2, INPUTS, 1 << BITS)
+    # A text's own words must not have shaped the numbers that it is trained on.
+    tables = np.stack([_tables(counts.sum(axis=0) - counts[k]) for k in range(FOLDS)])
+    chosen = texts.mapInArrow(_choose(tables), "id long, label int, sizes binary, inputs binary").collect()
+    chosen.sort(key=lambda r: r["id"])
+    sizes = [unpack(r["sizes"]) for r in chosen]
+    x = np.concatenate([unpack(r["inputs"], "<f4").reshape(WINDOW, -1, INPUTS) for r in chosen], axis=1)
+    network = _learn(x, np.concatenate(sizes), np.repeat(np.arange(len(sizes)), [len(s) for s in sizes]),
+                     np.array([r["label"] for r in chosen]), steps, random)
+    found = texts.mapInArrow(_summarise(network, tables), "id long, label int, found array<double>").collect()
+    found.sort(key=lambda r: r["id"])
+    combine = _combine(np.array([r["found"] for r in found]), np.array([r["label"] for r in found]), toxic_share)
+    return Model(_tables(counts.sum(axis=0)), network, combine)
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:

@@ -136,6 +136,22 @@ def test_toxicity_on_held_out_texts(spark, no_docs):
     assert toxicity.score(no_docs, toxicity.train(no_docs, labels)).count() == 0
 
 
+def test_toxicity_learns_from_long_texts_alone(spark):
+    # Invented insults, each time in one place of a text of about 30,000 characters.
+    rng = random.Random(6)
+    neutral = ["".join(rng.choices("aeioulnrst", k=5)) for _ in range(300)]
+
+    def text(bad):
+        words = rng.choices(neutral, k=5000)
+        at = rng.randrange(5000)
+        return " ".join(words[:at] + ["zorkface", "blurgh", "snargle"] * bad + words[at:])
+
+    docs = spark.createDataFrame([(i, text(i % 2)) for i in range(120)] + [(3, None)], "doc_id long, text string")
+    labels = spark.range(80).selectExpr("id as doc_id", "int(id % 2) as toxic")
+    got = toxicity.score(docs, toxicity.train(docs, labels.union(labels))).filter("doc_id >= 80").collect()
+    assert sum((r["score"] >= 0.5) == bool(r["doc_id"] % 2) for r in got) >= 38
+
+
 @pytest.mark.parametrize("operator", [lambda d: byte_bpe.encode(d, RANKS), lambda d: packing.pack_documents(d, WORDS_JSON),
                                       lambda d: pitman_yor.score_texts(d.withColumn("learn", F.lit(True)), "learn")])
 def test_empty_table(no_docs, operator):
