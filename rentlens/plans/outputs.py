@@ -100,13 +100,12 @@ def report_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def write_report_files(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Overwrite each report as Parquet; an empty report keeps its full schema.
+    """Write each report as Parquet to ``out_dir/<name>``; an empty report keeps its full schema.
 
-    Reports are replaced on every run by design: each ``out_dir/<name>``
-    folder holds only that report.
+    A report that is already there is an error: nothing is ever replaced.
     """
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
 
 
 def report_sizes(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
@@ -141,9 +140,9 @@ SAVED_POSTS_SCHEMA = T.StructType([T.StructField("_c0", T.LongType())] + RAW_LOG
 
 
 def write_saved_posts(posts: DataFrame, path: str) -> None:
-    """Saved-posts file: a leading unnamed index column, then the raw log columns."""
+    """Saved-posts file at a new path: a leading unnamed index column, then the raw log columns."""
     indexed = posts.select(F.monotonically_increasing_id().alias(""), *P.RAW_LOG_COLUMNS)
-    indexed.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    indexed.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 # On reading, the parser returns ``nullValue`` for an unquoted empty field and

@@ -163,13 +163,6 @@ def split_observations(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
-def write_validated_observations(obs: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write clean observations and quarantined rows, each partitioned by run."""
-    clean, quarantined = split_observations(obs)
-    clean.write.mode("overwrite").partitionBy("run_id").parquet(clean_path)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
-
-
 # --- table-wide activity reports --------------------------------------------
 
 def _nonempty(col: str):

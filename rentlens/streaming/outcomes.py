@@ -3,9 +3,9 @@
 Spark keeps one aggregate row per (campaign_id, group_url) as state: the
 attempt with the highest ``seq`` so far and the attempt count, so records that
 arrive out of order still resolve to the highest ``seq``.  Each micro-batch's
-changed rows are written under their batch id; a replayed batch overwrites
-its own folder, so the table is exact after a restart.  Reading the table
-takes, per key, the row of the latest batch.
+changed rows are written under their batch id.  A replayed batch adds the same
+rows again.  Reading the table takes, per key, one row of the latest batch, so
+the table is exact after a restart.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def latest_outcome_updates(attempts: DataFrame) -> DataFrame:
 
 def write_outcome_batch(updates: DataFrame, batch_id: int, table_path: str) -> None:
     (updates.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}"))
+     .write.mode("append").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}"))
 
 
 def read_outcome_table(spark: SparkSession, table_path: str) -> DataFrame:
