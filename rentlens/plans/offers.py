@@ -38,8 +38,9 @@ def contact_ids(records: DataFrame) -> DataFrame:
     ``phone`` and ``line_id`` are the first found, to fill the rental record's
     fields; the arrays keep every distinct id in order of appearance.
     """
-    with_ids = records.select("source", "record_key", _phones(F.col("text")).alias("phones"),
-                              _line_ids(F.col("text")).alias("line_ids"))
+    ids = F.struct(_phones(F.col("text")).alias("phones"), _line_ids(F.col("text")).alias("line_ids"))
+    # The filter below stays above a generator, where each text is searched once; it would repeat a projection.
+    with_ids = records.select("source", "record_key", F.inline_outer(F.array(ids)))
     return (with_ids.where((F.size("phones") > 0) | (F.size("line_ids") > 0))
             .select("source", "record_key", F.get("phones", 0).alias("phone"),
                     F.get("line_ids", 0).alias("line_id"), "phones", "line_ids"))

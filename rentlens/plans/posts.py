@@ -230,8 +230,10 @@ def collection_outcomes_of(obs: DataFrame, rules: LexiconRules, *, days_limit: i
     (the stale row that ends the feed and every row after it), ``after_cap``
     (after the last of ``max_posts`` kept posts), ``no_link``,
     ``repeated_link`` and ``kept``.  The kept set and the stale cut come
-    from the collector itself and are joined back on the feed key.
+    from the collector itself and are joined back on the feed key.  Post text
+    plays no part and is not read.
     """
+    obs = obs.drop("content", "review_label")
     rows = P.with_post_dates(obs.distinct())
     rows = P.flag_stale(with_agent_name_flag(rows, rules, "_agent", ["author", "shared_author"]), days_limit)
     cuts = P.stale_cuts(rows.where(~F.col("_agent")).drop("_agent"), tolerance)
