@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.text import is_blank, match_text
 from rentlens.operators.matching import with_agent_name_flag
+from rentlens.session import materialize
 from rentlens.sources.lexicon import LexiconRules
 
 NAME_FEATURES, TEXT_FEATURES = 1 << 12, 1 << 16
@@ -26,11 +27,13 @@ def offer_features(posts: DataFrame, rules: LexiconRules) -> DataFrame:
 
     ``f_volume`` grows with the number of different texts under the author's
     name, counted by a mergeable sketch, so a very active author is counted by
-    many tasks and no text is shuffled.
+    many tasks and no text is shuffled.  The counts are stored, since learning
+    and scoring both need them.
     """
     named = F.when(F.lower("author") != "unknown", F.col("author"))
-    volumes = (posts.select(named.alias("_name"), F.xxhash64("content").alias("_text")).where("_name is not null")
-               .groupBy("_name").agg(F.approx_count_distinct("_text", 0.02).alias("_texts")))
+    volumes = materialize(
+        posts.select(named.alias("_name"), F.xxhash64("content").alias("_text")).where("_name is not null")
+        .groupBy("_name").agg(F.approx_count_distinct("_text", 0.02).alias("_texts")))
     flagged = with_agent_name_flag(posts, rules, "_listed", ["author", "shared_author"])
     joined = flagged.withColumn("_name", named).join(volumes, "_name", "left")
     words = lambda text: F.filter(F.split(text, r"(?U)\s+"), lambda w: ~is_blank(w))
@@ -44,7 +47,8 @@ def offer_features(posts: DataFrame, rules: LexiconRules) -> DataFrame:
 def train_offer_model(reviewed: DataFrame, label: str = "review_label", broker: str = "agent",
                       owner: str = "owner") -> PipelineModel | None:
     """A model of rows with features and a review label; ``None`` unless both labels occur."""
-    examples = reviewed.where(F.col(label).isin(broker, owner)).withColumn("label", (F.col(label) == broker).cast("double"))
+    examples = materialize(reviewed.where(F.col(label).isin(broker, owner)).select(
+        (F.col(label) == broker).cast("double").alias("label"), "f_listed", "f_volume", "f_length", "f_name", "f_words"))
     found = examples.agg(F.min("label").alias("low"), F.max("label").alias("high")).first()
     if (found["low"], found["high"]) != (0.0, 1.0):
         return None
