@@ -9,10 +9,15 @@ Pairs of a word and the one before it are dealt into buckets by the word, so
 that all of the word's customers in the parent restaurant meet.  A restaurant's
 own totals are spread over many buckets: they are summed in groups of previous
 words and sent back to the buckets that asked.
+
+The pairs take more room than the texts they come from.  Buckets are therefore
+shuffled a quarter at a time, and each table is removed once it has been used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.words import U64, Words, pack, pieces, unpack
-from rentlens.session import materialize
+from rentlens.session import materialize_in_turns, stored
 
 BLOCK_BYTES = 16 << 20
 BUCKETS = 512  # of words, by the first 9 bits of their hashes
 CONTEXT_BITS = 48  # of a previous word's hash: among 100 million words, about 18 pairs are not told apart
+TURNS = 4  # in which the buckets are shuffled, so that the disk holds a part of their rows twice, not all
 GROUPS = 128  # of previous words, by the first 7 of these bits
 SWEEPS, BURN_IN = 5, 2
 UNKNOWN = 0.5  # share of the lowest distribution that unknown words get
@@ -223,6 +229,12 @@ def _dealt(rows: DataFrame) -> DataFrame:
     return rows.select("bucket", "block", "parts").repartition("bucket").sortWithinPartitions("bucket", "block")
 
 
+def _in_turns(rows: DataFrame, work: Callable[[int, list[tuple]], list[tuple]]) -> list[DataFrame]:
+    """What ``work`` makes of the buckets, as one frame for each turn."""
+    return [_dealt(rows.filter(F.col("bucket") % TURNS == turn)).mapInArrow(_by_bucket(work), ROWS)
+            for turn in range(TURNS)]
+
+
 def _read(rows: list[tuple]) -> tuple[Bucket, np.ndarray]:
     """The bucket, and the totals of its contexts: a row for each kind."""
     bucket = Bucket([(_unpack_sorted(p[0]), unpack(p[1]), _unpack_sorted(p[2]), unpack(p[3]), unpack(p[4]))
@@ -275,7 +287,7 @@ def _answers(parent: Parent, final: Parent):
     return work
 
 
-def _context_totals(shares: DataFrame, before: int) -> DataFrame:
+def _context_totals(shares: DataFrame, before: int) -> AbstractContextManager[DataFrame]:
     """The sums over all buckets for the contexts of each, as rows that come before those of its blocks."""
     def work(group, rows):
         hashes = [_unpack_sorted(parts[0]) for _, parts in rows]
@@ -287,7 +299,7 @@ def _context_totals(shares: DataFrame, before: int) -> DataFrame:
             sums.append(np.split(np.bincount(place, values, len(distinct)).astype(np.int64)[place], ends))
         return [(bucket, group - before, [pack(s, "<i8") for s in own]) for (bucket, _), own in zip(rows, zip(*sums))]
 
-    return materialize(_dealt(shares.filter("bucket >= 0")).mapInArrow(_by_bucket(work), ROWS))
+    return stored(_dealt(shares.filter("bucket >= 0")).mapInArrow(_by_bucket(work), ROWS))
 
 
 def _sums(shares: DataFrame, size: int) -> np.ndarray:
@@ -343,22 +355,25 @@ def score_texts(docs: DataFrame, learn_col: str, text_col: str = "text", id_col:
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias(text_col),
                        F.coalesce(F.col(learn_col), F.lit(False)).alias(learn_col))
-    blocks = materialize(rows.mapInArrow(_split(text_col, id_col, learn_col), f"{ROWS}, ids array<{kind}>"))
-    requests = blocks.filter("bucket >= 0").select("bucket", "block", "parts")
-
-    counted = materialize(_dealt(requests).mapInArrow(_by_bucket(_count), ROWS))
-    pairs, words, tokens, one, two, word_one, word_two = _sums(counted, 7)
-    share = lambda a, b: float(np.clip(a / max(a + 2 * b, 1), 0.1, 0.95))
-    parent = Parent(np.full(SWEEPS, pairs), np.full(SWEEPS, words), int(words), (share(one, two), share(word_one, word_two)))
-    requests = requests.unionByName(_context_totals(counted, 2 * GROUPS))
-
-    seated = materialize(_dealt(requests).mapInArrow(_by_bucket(_seat(parent)), ROWS))
-    sums = _sums(seated, 2 * SWEEPS).reshape(SWEEPS, 2)
-    final = Parent(sums[:, 0], sums[:, 1], parent.words, parent.discounts)
-    requests = requests.unionByName(_context_totals(seated, GROUPS))
-
-    answers = _dealt(requests).mapInArrow(_by_bucket(_answers(parent, final)), ROWS)
-    parts = (blocks.filter("bucket < 0").unionByName(answers, allowMissingColumns=True)
+    with ExitStack() as used:
+        blocks = used.enter_context(stored(rows.mapInArrow(_split(text_col, id_col, learn_col), f"{ROWS}, ids array<{kind}>")))
+        requests = blocks.filter("bucket >= 0").select("bucket", "block", "parts")
+
+        with stored(*_in_turns(requests, _count)) as counted:
+            pairs, words, tokens, one, two, word_one, word_two = _sums(counted, 7)
+            requests = requests.unionByName(used.enter_context(_context_totals(counted, 2 * GROUPS)))
+        share = lambda a, b: float(np.clip(a / max(a + 2 * b, 1), 0.1, 0.95))
+        parent = Parent(np.full(SWEEPS, pairs), np.full(SWEEPS, words), int(words),
+                        (share(one, two), share(word_one, word_two)))
+
+        with stored(*_in_turns(requests, _seat(parent))) as seated:
+            sums = _sums(seated, 2 * SWEEPS).reshape(SWEEPS, 2)
+            requests = requests.unionByName(used.enter_context(_context_totals(seated, GROUPS)))
+        final = Parent(sums[:, 0], sums[:, 1], parent.words, parent.discounts)
+
+        answers = materialize_in_turns(*_in_turns(requests, _answers(parent, final)))
+        texts = materialize_in_turns(blocks.filter("bucket < 0"))
+    parts = (texts.unionByName(answers, allowMissingColumns=True)
              .repartition("block").sortWithinPartitions("block", "bucket"))
     return parts.mapInArrow(
         _assemble(id_col, int(tokens), int(words)),

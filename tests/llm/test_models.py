@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 
 from rentlens.llm import byte_bpe, packing, pitman_yor, toxicity
 from rentlens.llm.words import buffer
+from rentlens.session import checkpoint_dir
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = byte_bpe.read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
@@ -76,6 +78,15 @@ def test_language_model_counts(docs, texts):
         assert -math.inf < r["score"] < 0
 
 
+def test_language_model_removes_used_tables(docs):
+    folder = Path(checkpoint_dir(docs.sparkSession))
+    before = set(folder.glob("table-*"))
+    scored = pitman_yor.score_texts(docs.withColumn("learn", F.lit(True)), "learn")
+    # Only the texts and the answers are still read.
+    assert len(set(folder.glob("table-*")) - before) == 2
+    assert scored.count() == docs.count()
+
+
 def test_every_previous_word_has_its_own_context(spark):
     # Made-up texts: 300 first words, each always followed by the same second word.
     pairs = [(n, f"first{n % 300} second{n % 300}", n < 6000) for n in range(6300)]
