@@ -56,7 +56,7 @@ def superminhash(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _sets(batches, text_col: str, id_col: str, n: int):
-    for batch in pieces(batches, text_col):
+    for batch in pieces(batches, text_col, 512 << 10):
         values, first = shingles(Words(batch.column(text_col)), n)
         yield batch.column(id_col), values, first
 

@@ -24,6 +24,7 @@ END = 2
 DIMENSIONS, BITS = 3, 16
 FEATURES = 256
 KNOWN_WORDS = 800_000  # words whose ids a task remembers
+KNOWN_PARTS = 50_000  # of these without the marks behind them, kept as Python objects
 AXES = [f"axis{i}" for i in range(DIMENSIONS)]
 
 
@@ -49,7 +50,7 @@ def word_encoder(tokenizer_json: str):
         ids = known.get(text)
         if ids is None:
             shown = text if text.isascii() else text.encode().decode("latin-1").translate(letter)
-            if len(known) > KNOWN_WORDS:
+            if len(known) > KNOWN_PARTS:
                 known.clear()
             ids = known[text] = tuple([t.id for t in model.tokenize(shown)])
         return ids
@@ -63,34 +64,54 @@ def word_encoder(tokenizer_json: str):
     return encode
 
 
+class WordIds:
+    """The token ids of words by their hashes, in a few arrays: as Python objects they would take many times the memory."""
+
+    def __init__(self):
+        self.hashes = np.empty(0, np.uint64)
+        self.starts = self.sizes = np.empty(0, np.int64)
+        self.ids = np.empty(0, np.int32)
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the sorted ``hashes`` are not known yet."""
+        at = np.searchsorted(self.hashes, hashes)
+        return np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
+
+    def add(self, hashes: np.ndarray, found: list[tuple]) -> None:
+        """Learn the ids of new words, whose ``hashes`` are sorted."""
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        at = np.searchsorted(self.hashes, hashes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())))
+
+
 def _tokenise(tokenizer_json: str, text_col: str, id_col: str):
     def run(batches):
         from pyspark import TaskContext
 
         encode = word_encoder(tokenizer_json)
-        known: dict[int, tuple] = {}
+        known = WordIds()
         axes = np.random.default_rng(0).normal(size=(FEATURES, DIMENSIONS))
         row = TaskContext.get().partitionId() << 32
-        for batch in pieces(batches, text_col, 4 << 20):
+        for batch in pieces(batches, text_col, 1 << 20):
             words = Words(batch.column(text_col))
             count = np.diff(words.first)
             docs = len(count)
             hashes, place, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-            found = list(map(known.get, hashes.tolist()))
-            new = [i for i, ids in enumerate(found) if ids is None]
+            new = known.missing(hashes)
             # All new words are decoded at once: each with the byte behind it, which is replaced.
             at = place[new]
             size = words.ends[at] - words.starts[at] + 1
             letters = np.append(words.data, np.uint8(10))[ragged(words.starts[at], size)]
             letters[np.cumsum(size) - 1] = 10
-            for i, text in zip(new, letters.tobytes().decode().split("\n")):
-                found[i] = encode(text)
-            known.update(zip(hashes[new].tolist(), map(found.__getitem__, new)))
-            if len(known) > KNOWN_WORDS:
-                known = {}
-            size = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter(chain.from_iterable(found), np.int32, int(size.sum()))
-            tokens = flat[ragged((np.cumsum(size) - size)[word], size[word])]
+            known.add(hashes[new], [encode(text) for text in letters.tobytes().decode().split("\n")[:len(new)]])
+            at = np.searchsorted(known.hashes, hashes)
+            size = known.sizes[at]
+            tokens = known.ids[ragged(known.starts[at][word], size[word])]
+            if len(known.hashes) > KNOWN_WORDS:
+                known = WordIds()
             ends = np.concatenate([[0], np.cumsum(size[word])])[words.first]
             owner = np.repeat(np.arange(docs), count)
             feature = (mix(words.hashes) % np.uint64(FEATURES)).astype(np.int64)

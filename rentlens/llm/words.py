@@ -37,6 +37,7 @@ def pieces(batches, column: str = "text", limit: int = 2 << 20) -> Iterator[pa.R
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # a Python worker that waits for its next task would keep it
 
 
 def buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
