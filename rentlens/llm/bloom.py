@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.session import materialize
+from rentlens.session import materialize_in_turns
 
 SLOTS = 1 << 25
 HASHES = 2
@@ -27,7 +27,7 @@ def build(keys: DataFrame, column: str, repeated: bool = False, slots: int = SLO
         rows = rows.filter("count > 1")
     words = rows.groupBy(F.expr("slot div 64").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits"))
-    return materialize(words)
+    return materialize_in_turns(words)
 
 
 def mark(rows: DataFrame, column: str, bloom: DataFrame, flag: str = "maybe", slots: int = SLOTS) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rentlens.llm import bloom
 from rentlens.llm.common import whole_text
 from rentlens.llm.words import U64, buffer, mix, pack, pieces, unpack
-from rentlens.session import materialize
+from rentlens.session import materialize, materialize_in_turns
 
 LENGTH = 50
 GROUP = 20
@@ -244,15 +244,15 @@ def _kept(batches):
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Bytes (``begin``, ``end``) of documents (``id``, ``text``) covered by windows that a smaller id holds too."""
-    shared = materialize(docs.mapInArrow(_spread("text", "id"), "bucket int, hashes binary, ids binary")
+    shared = materialize_in_turns(docs.mapInArrow(_spread("text", "id"), "bucket int, hashes binary, ids binary")
                          .repartition("bucket").sortWithinPartitions("bucket")
                          .mapInArrow(_repeated, "id long, hash long"))
-    wanted = materialize(shared.groupBy("id").agg(F.collect_list("hash").alias("hashes")))
+    wanted = materialize_in_turns(shared.groupBy("id").agg(F.collect_list("hash").alias("hashes")))
     found = bloom.matching(docs, wanted, "id").join(wanted, "id").select("id", "text", "hashes").mapInArrow(
         _surroundings, "id long, at long, n_bytes long, hash long, near long, last long, left binary, right binary")
-    found = materialize(found)
+    found = materialize_in_turns(found)
     # A passage that many documents share is a few rows from here on.
-    runs = materialize(found.filter("left is not null").select("id", "last", "near", "hash", "left", "right")
+    runs = materialize_in_turns(found.filter("left is not null").select("id", "last", "near", "hash", "left", "right")
                        .repartition("hash").sortWithinPartitions("right")
                        .mapInArrow(_induced, "near long, begin int, end int, holder long").distinct())
     first = F.greatest(F.col("at") - BEFORE + F.col("begin"), F.lit(0))
@@ -284,9 +284,10 @@ def remove_repeated(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     placed = materialize(sizes.join(copies, F.col("sha") == F.col("copy_sha"), "left").select(
         "id", "n_bytes", "sha", F.coalesce(F.col("original") < F.col("id"), F.lit(False)).alias("copy")))
     originals = bloom.without(rows, placed.filter("copy").select("id"), "id")
-    spans = materialize(repeated_spans(originals).groupBy("id").agg(
+    # Shuffle files take more room than the tables; each step's are removed before the next begins.
+    spans = materialize_in_turns(repeated_spans(originals).groupBy("id").agg(
         F.collect_list(F.struct("begin", "end")).alias("spans")))
-    cut = materialize(bloom.matching(originals, spans, "id").join(spans, "id").select("id", "text", "spans").mapInArrow(
+    cut = materialize_in_turns(bloom.matching(originals, spans, "id").join(spans, "id").select("id", "text", "spans").mapInArrow(
         _kept, "id long, n_removed long, n_spans long, kept_sha256 string").dropDuplicates(["id"]))
     nothing = F.lit(hashlib.sha256().hexdigest())
     copy, zero = F.col("copy"), F.lit(0).cast("long")
