@@ -54,6 +54,67 @@ def _unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, "<u8"), dtype=U64)
 
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, with an end after those of each text, and how many each text has."""
+    tokens, sizes = [], []
+    for part in pieces([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        words = Words(part.column("text"))
+        size = np.diff(words.first) + 1
+        own = np.full(int(size.sum()), END, U64)
+        inner = np.ones(len(own), bool)
+        inner[np.cumsum(size) - 1] = False
+        own[inner] = words.hashes
+        tokens.append(own)
+        sizes.append(size)
+    return np.concatenate(tokens), np.concatenate(sizes)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them; ``values`` itself is sorted."""
+    order = np.argsort(values).astype(np.int32)
+    values.sort()
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    place = np.empty(len(values), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return values[new], place
+
+
+def _pairs(texts: pa.Array, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words; the distinct pairs of them and their counts in the training texts; each text's pairs and size."""
+    tokens, size = _tokens(texts)
+    known, token = _distinct(tokens)
+    del tokens
+    pairs = token.astype(np.int64)
+    pairs *= len(known)
+    pairs += np.roll(token, 1)
+    del token
+    pairs, place = _distinct(pairs)
+    count = np.bincount(place[np.repeat(learn, size)], minlength=len(pairs))
+    # Only sums over a text are wanted, and sorted places take less room.
+    first = 0
+    for end in np.cumsum(size):
+        place[first:end].sort()
+        first = end
+    return known, pairs, count, place, size
+
+
+def _block(texts: pa.Array, learn: np.ndarray, block: int) -> pa.RecordBatch:
+    known, pairs, count, place, size = _pairs(texts, learn)
+    rows = [(-1, block, [pack(size), pack(np.diff(place, prepend=place.dtype.type(0)))])]
+    del place
+    cuts = np.searchsorted(known >> U64(55), np.arange(BUCKETS + 1, dtype=U64))
+    for b, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
+        if low < high:
+            part = slice(*np.searchsorted(pairs, [low * len(known), high * len(known)]))
+            word, before = np.divmod(pairs[part], len(known))
+            contexts, at = np.unique(before, return_inverse=True)
+            rows.append((b, block, [
+                _pack_sorted(known[low:high]), pack(np.bincount(word - low)),
+                _pack_sorted(known[contexts] >> U64(64 - CONTEXT_BITS)), pack(at), pack(count[part])]))
+    return _batch(rows)
+
+
 def _split(text_col: str, id_col: str, learn_col: str):
     """Per block: each text's tokens as places in the block's list of distinct pairs, and that list in buckets.
 
@@ -66,31 +127,9 @@ def _split(text_col: str, id_col: str, learn_col: str):
 
         block = TaskContext.get().partitionId() << 32
         for batch in pieces(batches, text_col, BLOCK_BYTES):
-            words = Words(batch.column(text_col))
-            size = np.diff(words.first) + 1
-            tokens = np.full(int(size.sum()), END, U64)
-            inner = np.ones(len(tokens), bool)
-            inner[np.cumsum(size) - 1] = False
-            tokens[inner] = words.hashes
-            known, token = np.unique(tokens, return_inverse=True)
-            pairs, place = np.unique(token * len(known) + np.roll(token, 1), return_inverse=True)
-            word, before = np.divmod(pairs, len(known))
-            learn = np.repeat(batch.column(learn_col).to_numpy(zero_copy_only=False).astype(bool), size)
-            count = np.bincount(place[learn], minlength=len(pairs))
-            # Only sums over a text are wanted, and sorted places take less room.
-            place = np.sort(np.repeat(np.arange(len(size)) << 32, size) | place) & 0xFFFFFFFF
             ids = batch.column(id_col)
-            rows = [(-1, block, [pack(size), pack(np.diff(place, prepend=0))])]
-            cuts = np.searchsorted(known >> U64(55), np.arange(BUCKETS + 1, dtype=U64))
-            for b, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
-                if low < high:
-                    part = slice(*np.searchsorted(word, [low, high]))
-                    contexts, at = np.unique(before[part], return_inverse=True)
-                    rows.append((b, block, [
-                        _pack_sorted(known[low:high]), pack(np.bincount(word[part] - low)),
-                        _pack_sorted(known[contexts] >> U64(64 - CONTEXT_BITS)), pack(at), pack(count[part])]))
-            out = _batch(rows)
-            listed = pa.array([ids.to_pylist()] + [None] * (len(rows) - 1), pa.list_(ids.type))
+            out = _block(batch.column(text_col), batch.column(learn_col).to_numpy(zero_copy_only=False).astype(bool), block)
+            listed = pa.array([ids.to_pylist()] + [None] * (out.num_rows - 1), pa.list_(ids.type))
             yield pa.RecordBatch.from_arrays([*out.columns, listed], [*out.schema.names, "ids"])
             block += 1
     return run

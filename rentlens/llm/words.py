@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 SPACES = [0x20, *range(0x09, 0x0E)]
 U64 = np.uint64
+SPAN_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -60,16 +61,25 @@ def hash_table(separators: list[int] = (), fold_case: bool = False) -> np.ndarra
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """A hash of the bytes from each start to the next."""
-    if not len(starts):
-        return np.empty(0, U64)
-    base = starts[0]
-    place = np.arange(base, len(data), dtype=np.int32)
-    place -= np.repeat(starts.astype(np.int32), np.diff(starts, append=len(data)))
-    terms = table[((place & 255) << 8) | data[base:]]
-    if place.max() > 255:
-        terms *= (2 * (place >> 8) + 1).astype(U64)
-    return mix(np.add.reduceat(terms, starts - base))
+    """A hash of the bytes from each start to the next.
+
+    A byte takes some 30 bytes on the way, so about ``SPAN_BYTES`` are hashed at a time.
+    """
+    hashes = np.empty(len(starts), U64)
+    low = 0
+    while low < len(starts):
+        base = starts[low]
+        high = max(low + 1, int(np.searchsorted(starts, base + SPAN_BYTES)))
+        part = data[base:starts[high] if high < len(starts) else len(data)]
+        first = (starts[low:high] - base).astype(np.int32)
+        place = np.arange(len(part), dtype=np.int32)
+        place -= np.repeat(first, np.diff(first, append=len(part)))
+        terms = table[((place & 255) << 8) | part]
+        if place.max() > 255:
+            terms *= (2 * (place >> 8) + 1).astype(U64)
+        hashes[low:high] = mix(np.add.reduceat(terms, first))
+        low = high
+    return hashes
 
 
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
